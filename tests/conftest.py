@@ -59,7 +59,7 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -76,7 +76,10 @@ def _norm_value(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "year") or hasattr(v, "hour") else v.isoformat()
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     return v
 
 
