@@ -46,7 +46,7 @@ def test_distance_examples(spark):
     assert r[0].m == 11 and abs(r[0].e - 5.91608) < 1e-5 and abs(r[0].p3 - 5.07875) < 1e-5
     assert abs(r[0].c - 0.27761) < 1e-5 and abs(r[0].h - 3 / 7) < 1e-9  # sign bits 1111000 vs 1001100
     assert r[1].m == 15 and abs(r[1].e - 7.68115) < 1e-5 and abs(r[1].c - 0.67797) < 1e-5
-    assert all(getattr(r[2], k) is None for k in "mepch") and all(getattr(r[3], k) is None for k in "mepch")
+    assert all(getattr(r[2], k) is None for k in ("m", "e", "p3", "c", "h")) and all(getattr(r[3], k) is None for k in ("m", "e", "p3", "c", "h"))
 
 
 def test_user_load_skips_existing_and_bad(spark):
