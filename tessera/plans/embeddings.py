@@ -42,5 +42,5 @@ s AS (SELECT a.vec_id AS query_id, b.vec_id, list_dot_product(a.u, b.u) AS score
 
 RETRIEVE_TOP_K_SQL = _UNITS_SQL + """
 SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s) WHERE rank <= 3
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, vec_id) AS rank FROM s) WHERE rank <= 3
 """
