@@ -127,10 +127,16 @@ def patient_feature_prep(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_report(prepared: DataFrame, seed: int = 7) -> DataFrame:
     feats = MEASURES + [f"gender_{g}" for g in GENDERS]
+    # node-id caching and a larger statistics budget let each pass over the rows grow more nodes
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=110, maxDepth=13,
-                                impurity="gini", featureSubsetStrategy="0.7", subsamplingRate=0.8, seed=seed)
+                                impurity="gini", featureSubsetStrategy="0.7", subsamplingRate=0.8, seed=seed,
+                                maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
-    model = pipe.fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train").persist()
+    try:
+        model = pipe.fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(prepared.where(F.col("split") == "test"))
     cells = M.confusion_cells(scored, "label", "prediction")
     return M.classification_report(cells)
@@ -138,7 +144,7 @@ def forest_report(prepared: DataFrame, seed: int = 7) -> DataFrame:
 
 def patient_diabetes_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest diabetes classifier: per-class precision, recall, F1 on held-out patients."""
-    return forest_report(patient_feature_prep(spark, folder).cache())
+    return forest_report(patient_feature_prep(spark, folder))
 
 
 def glucose_rows(p: DataFrame, seed: int = 40, test_fraction: float = 0.25) -> DataFrame:
@@ -164,7 +170,7 @@ def _prediction(intercept: float, coef) -> F.Column:
 def patient_glucose_elastic_net(spark: SparkSession, folder: str, alpha: float = 0.05, l1_ratio: float = 0.05,
                                 seed: int = 40) -> DataFrame:
     """Elastic-net coefficients of glucose on five measures, then hold-out RMSE, MAE and R2."""
-    rows = glucose_rows(patients(spark, folder), seed).cache()
+    rows = glucose_rows(patients(spark, folder), seed)
     intercept, coef = fit_glucose_net(rows, alpha, l1_ratio)
     m = M.regression_metrics(rows.where("is_test").withColumn("pred", _prediction(intercept, coef)),
                              "glucose", "pred")
@@ -206,13 +212,17 @@ def train_and_record(spark: SparkSession, rows: DataFrame, alpha: float, l1_rati
     label_std = train.agg(F.stddev_samp("glucose")).first()[0] or 0.0
     pipe = Pipeline(stages=[VectorAssembler(inputCols=GLUCOSE_FEATURES, outputCol="features"),
                             spark_elastic_net(alpha, l1_ratio, label_std)])
-    model = pipe.fit(train)
+    train = train.persist()
+    try:
+        model = pipe.fit(train)
+        n_train = train.count()
+    finally:
+        train.unpersist()
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     model_path = f"{runs_path}/models/{run_id}"
     model.write().save(model_path)
     reloaded = PipelineModel.load(model_path)
     m = M.regression_metrics(reloaded.transform(test), "glucose", "prediction").first()
-    n_train = train.count()
     run = spark.createDataFrame(
         [(run_id, float(alpha), float(l1_ratio), m["rmse"], m["mae"], m["r2"], n_train, int(m["n"]))],
         "run_id string, alpha double, l1_ratio double, rmse double, mae double, r2 double, n_train bigint, "
@@ -225,7 +235,7 @@ def patient_train_and_record(spark: SparkSession, folder: str, alpha: float = 0.
                              runs_path: str | None = None) -> DataFrame:
     """One recorded run of the glucose elastic net; returns the runs table."""
     runs_path = runs_path or work_dir(spark, "glucose_runs")
-    rows = glucose_rows(patients(spark, folder)).cache()
+    rows = glucose_rows(patients(spark, folder))
     train_and_record(spark, rows, alpha, l1_ratio, runs_path)
     return spark.read.parquet(f"{runs_path}/runs")
 
@@ -252,7 +262,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--l1-ratio", type=float, default=0.05)
     args = ap.parse_args(argv)
     spark = build_session("glucose-run")
-    rows = glucose_rows(patients(spark, args.tables)).cache()
+    rows = glucose_rows(patients(spark, args.tables))
     print(train_and_record(spark, rows, args.alpha, args.l1_ratio, args.runs).first().asDict())
 
 

@@ -112,7 +112,7 @@ def fit_market_regression(train: DataFrame):
 
 def tax_market_regression(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Least-squares market counts for held-out areas, with rounded prediction and a match flag."""
-    data = split_areas(tax_market_area_features(spark, folder), seed).cache()
+    data = split_areas(tax_market_area_features(spark, folder), seed)
     model = fit_market_regression(data.where(~F.col("is_test")))
     scored = model.transform(data.where("is_test"))
     pred = F.round("raw_prediction", 0)
@@ -129,14 +129,17 @@ def tax_market_regression_metrics(spark: SparkSession, folder: str) -> DataFrame
 
 def tax_market_forest_search(spark: SparkSession, folder: str, seed: int = 42, folds: int = 3) -> DataFrame:
     """Three-fold cross-validation of random-forest regressors over depth {5, 10} x trees {20, 60}."""
-    data = split_areas(tax_market_area_features(spark, folder), seed).cache()
-    train, test = data.where(~F.col("is_test")), data.where("is_test")
+    data = split_areas(tax_market_area_features(spark, folder), seed)
+    train, test = data.where(~F.col("is_test")).persist(), data.where("is_test")
     rf = RandomForestRegressor(featuresCol="features", labelCol="count", seed=seed)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [5, 10]).addGrid(rf.numTrees, [20, 60]).build()
     evaluator = RegressionEvaluator(labelCol="count", predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=Pipeline(stages=[_assembler(), rf]), estimatorParamMaps=grid,
                         evaluator=evaluator, numFolds=folds, seed=seed, parallelism=2)
-    model = cv.fit(train)
+    try:
+        model = cv.fit(train)
+    finally:
+        train.unpersist()
     test_rmse = evaluator.evaluate(model.bestModel.transform(test))
     best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
     rows = [(int(pm[rf.maxDepth]), int(pm[rf.numTrees]), float(model.avgMetrics[i]), i == best, float(test_rmse))
