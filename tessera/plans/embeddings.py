@@ -20,7 +20,7 @@ def retrieve_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def retrieve_mmr(spark: SparkSession, folder: str, k: int = 3, fetch_k: int = 20, lam: float = 0.5) -> DataFrame:
     """k relevant but varied neighbours per query, chosen greedily from its fetch_k nearest."""
-    units = S.unit_vectors(embeddings(spark, folder))
+    units = S.unit_vectors(embeddings(spark, folder), checkpoint=True)
     cands = S.rank_top_k(S.top_k_within(units, ["dim"], fetch_k), fetch_k)
     return S.mmr(units, cands, k, lam)
 

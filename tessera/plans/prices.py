@@ -26,14 +26,19 @@ def with_trade_fields(df: DataFrame) -> DataFrame:
     })
 
 
-def valid_quotes(df: DataFrame) -> DataFrame:
-    """Distinct raw rows with a readable trade date and close."""
+def readable_quotes(df: DataFrame) -> DataFrame:
+    """Raw rows (repeats kept) with a readable trade date and close."""
     return (
-        with_trade_fields(df.select(*QUOTE_COLUMNS).dropDuplicates())
+        with_trade_fields(df.select(*QUOTE_COLUMNS))
         .where(F.col("trade_date").isNotNull() & F.col("close_value").isNotNull())
     )
 
 
+def valid_quotes(df: DataFrame) -> DataFrame:
+    """Distinct raw rows with a readable trade date and close (filtered before the de-duplicating shuffle)."""
+    return readable_quotes(df).dropDuplicates(QUOTE_COLUMNS)
+
+
 def series_summary(valid: DataFrame) -> DataFrame:
     """Per symbol: low and high close with the earliest date reaching each, latest close and name."""
     close, date = F.col("close_value"), F.col("trade_date")
@@ -72,8 +77,12 @@ def quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_series_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per symbol low/high close with dates, and the latest close, over all daily files."""
-    return series_summary(valid_quotes(quotes(spark, folder)))
+    """Per symbol low/high close with dates, and the latest close, over all daily files.
+
+    Minima, maxima and their arguments do not change when a row repeats, so no de-duplication pass is
+    needed: one partial-then-final aggregate per symbol.
+    """
+    return series_summary(readable_quotes(quotes(spark, folder)))
 
 
 def price_series_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +103,8 @@ def price_close_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_last_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Last valid close per symbol (the greater close if a day holds two)."""
-    valid = valid_quotes(quotes(spark, folder))
+    """Last valid close per symbol (the greater close if a day holds two); repeats cannot change it."""
+    valid = readable_quotes(quotes(spark, folder))
     return valid.groupBy("sc_code").agg(
         F.max("trade_date").alias("last_date"),
         F.max_by("close_value", F.struct("trade_date", "close_value")).alias("last_close"),
