@@ -1,7 +1,9 @@
 """Column profiling: missing counts, summary statistics, correlations, histograms and box statistics.
 
-Each profile is one wide aggregate over the table (every measure in the same pass, partial per task),
-reshaped into one row per measure afterwards.  Nothing but the final small result reaches the driver.
+Counts, means, deviations, extremes and co-moments are one wide aggregate over the table (every measure in
+the same pass, partial per task), reshaped into one row per measure afterwards.  Exact quantiles come from
+one distributed sort of the values (``exact_quantiles``), so no aggregation buffer has to hold every
+distinct value of a column.  Nothing but the final small result reaches the driver.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import group_starts, with_positions
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -28,21 +32,42 @@ def missing_profile(df: DataFrame) -> DataFrame:
         "column_name", "data_type", "non_null", (F.col("_rows") - F.col("non_null")).alias("nulls"))
 
 
+def exact_quantiles(long: DataFrame, probs: list[float] = QUARTILES) -> DataFrame:
+    """Per ``column_name``: the value at 0-based position p*(n-1) of its sorted values, interpolating
+    linearly between the two closest ranks; columns ``q0``, ``q1``, ... follow ``probs``."""
+    pos = with_positions(long.select("column_name", "v"), ["column_name", "v"])
+    starts = group_starts(pos, ["column_name"])
+    targets = starts.select("column_name", "start", "count", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("t"))
+    h = F.col("t.p") * (F.col("count") - 1)
+    t = targets.select("column_name", F.col("t.qi").alias("qi"), (F.col("start") + F.floor(h)).alias("lo_pos"),
+                       (F.col("start") + F.ceil(h)).alias("hi_pos"), (h - F.floor(h)).alias("frac"))
+    vals = pos.select("pos", "v")
+    lo = vals.select(F.col("pos").alias("lo_pos"), F.col("v").alias("vlo"))
+    hi = vals.select(F.col("pos").alias("hi_pos"), F.col("v").alias("vhi"))
+    # one row per column and quantile: broadcast the target positions against the sorted values
+    j = F.broadcast(t).join(lo, "lo_pos").join(hi, "hi_pos")
+    value = F.when(F.col("frac") == 0, F.col("vlo")).otherwise(F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo")))
+    return j.groupBy("column_name").agg(*[F.max(F.when(F.col("qi") == i, value)).alias(f"q{i}")
+                                          for i in range(len(probs))])
+
+
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """n, mean, sample deviation, min, exact quartiles (linear interpolation) and max per column."""
     aggs = []
     for i, c in enumerate(cols):
         x = _d(c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, QUARTILES).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
                               F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
-                              F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q1"),
-                              F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q3"),
-                              F.col(f"max{i}").alias("max"))
+                              F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
                      for i, c in enumerate(cols)])
-    return wide.select(F.inline(rows))
+    q = exact_quantiles(long_values(df, cols))
+    return wide.select(F.inline(rows)).join(q, "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", "min", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+        F.col("q2").alias("q3"), "max")
 
 
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
@@ -112,14 +137,13 @@ def histograms(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 
 def box_stats(df: DataFrame, cols: list[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, interquartile range, whiskers (extreme values inside the fences) and outlier counts."""
-    q = df.agg(*[F.percentile(_d(c), QUARTILES).alias(f"q{i}") for i, c in enumerate(cols)])
-    stats = q.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-                 F.col(f"q{i}")[2].alias("q3")) for i, c in enumerate(cols)]))).where(F.col("q1").isNotNull())
+    values = long_values(df, cols)
+    stats = exact_quantiles(values).select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                                           F.col("q2").alias("q3"))
     stats = stats.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "lf": F.col("q1") - whisker * F.col("iqr"), "uf": F.col("q3") + whisker * F.col("iqr")})
     v = F.col("v")
-    agg = long_values(df, cols).join(F.broadcast(stats.select("column_name", "lf", "uf")), "column_name").groupBy(
+    agg = values.join(F.broadcast(stats.select("column_name", "lf", "uf")), "column_name").groupBy(
         "column_name").agg(
         F.min(F.when(v >= F.col("lf"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("uf"), v)).alias("upper_whisker"),

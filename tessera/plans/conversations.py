@@ -1,8 +1,9 @@
 """Conversation turns: per-turn history, question-answer training texts and length batches.
 
-Order inside a conversation is (turn, role, text); exact duplicate rows count once.  Window work is
-partitioned by conversation, and the global length ordering of ``batch_by_length`` is a distributed
-sort whose per-partition offsets are added afterwards (no single-partition window).
+Order inside a conversation is (turn, role, text); exact duplicate rows count once.  Next turns and the
+global length ordering of ``batch_by_length`` come from distributed sort positions (no window holds a
+whole conversation or the whole table); only a turn's history, whose size is the output itself, is a
+window per conversation.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import successors, with_positions
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -34,14 +36,17 @@ def conversation_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_texts(c: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
-    """User turns paired with the assistant turn right after them, with the system turn as context."""
-    w = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    """User turns paired with the assistant turn right after them, with the system turn as context.
+
+    The next row of a conversation comes from global positions in (conv_id, turn, role, text) order and an
+    equi-join on position + 1, so even a conversation holding most of the rows is spread over tasks.
+    """
     system = (
         c.where(F.col("role") == "system").groupBy("conv_id")
         .agg(F.min_by("text", F.struct("turn", "role", "text")).alias("context"))
     )
-    nxt = c.select("conv_id", "turn", "role", "text",
-                   F.lead("role").over(w).alias("next_role"), F.lead("text").over(w).alias("answer"))
+    positioned = with_positions(c.select("conv_id", "turn", "role", "text"), ["conv_id", "turn", "role", "text"])
+    nxt = successors(positioned, ["conv_id"], ["role", "text"]).withColumnRenamed("next_text", "answer")
     pairs = nxt.where((F.col("role") == "user") & (F.col("next_role") == "assistant"))
     j = pairs.join(system, "conv_id", "left")
     text = F.concat(F.lit(instruction + "\n\n"), F.coalesce("context", F.lit("")), F.lit("\n\n### Question: "),
@@ -57,28 +62,13 @@ def build_training_text(spark: SparkSession, folder: str, out: str | None = None
 
 
 def batch_by_length(texts: DataFrame, size: int = 4) -> DataFrame:
-    """Batches of ``size`` consecutive rows in (length, conv_id, turn, text) order.
-
-    The order is a range-partitioned sort; each row's global position is its partition's offset (from a
-    tiny per-partition count) plus its index inside the partition.  The sorted rows are checkpointed to
-    the shared checkpoint folder so both uses see the same partitioning even after a lost executor.
-    """
+    """Batches of ``size`` consecutive rows in (length, conv_id, turn, text) order, from global positions."""
     keyed = texts.select("conv_id", "turn", "text", F.char_length("text").cast("int").alias("length"))
-    ordered = keyed.orderBy("length", "conv_id", "turn", "text").withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright("_id", 33)
-    counts = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    pos = F.col("_off") + (F.col("_id") - F.shiftleft(F.col("_p"), 33))
-    return ordered.withColumn("_p", part).join(F.broadcast(offsets), "_p").select(
-        "conv_id", "turn", "length", F.floor(pos / size).cast("bigint").alias("batch_no"))
+    positioned = with_positions(keyed, ["length", "conv_id", "turn", "text"])
+    return positioned.select("conv_id", "turn", "length", F.floor(F.col("pos") / size).cast("bigint").alias("batch_no"))
 
 
 def batch_training_texts(spark: SparkSession, folder: str, size: int = 4) -> DataFrame:
-    from tessera.session import checkpoint_root
-
-    checkpoint_root(spark)
     return batch_by_length(training_texts(conversations(spark, folder)), size)
 
 

@@ -1,16 +1,17 @@
 """Diamond price analytics: group averages joined back, price ranks within a cut, and a one-feature
 least-squares line.
 
-Ranks within a cut are computed without gathering a whole cut into one task: row counts per
-(cut, price) are aggregated first (partial per task), cumulative counts over those small groups give
-each price's starting position, and only rows sharing one (cut, price) are ordered together.
+Ranks within a cut are computed without gathering a whole cut into one task: a distributed sort gives
+every diamond its global position, and each cut's and each price's first position come from partial
+aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import group_starts, with_positions
 from tessera.sources.tables import read_table
 
 
@@ -24,22 +25,21 @@ def diamond_cut_color_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_ranks(d: DataFrame, part: str = "cut", order: str = "price", tie: str = "row_id") -> DataFrame:
-    """position (row number, ties by ``tie``), rank with gaps, and a two-way tile within ``part``."""
-    per_value = d.groupBy(part, order).agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(part).orderBy(order)
-    starts = per_value.select(
-        part, order,
-        (F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("cnt")).alias("before"),
-        F.sum("cnt").over(Window.partitionBy(part)).alias("total"),
-    )
-    within = Window.partitionBy(part, order).orderBy(tie)
-    ranked = d.select(tie, part, order, F.row_number().over(within).alias("k")).join(starts, [part, order])
-    position = F.col("before") + F.col("k")
-    return ranked.select(
+    """position (row number, ties by ``tie``), rank with gaps, and a two-way tile within ``part``.
+
+    One global sort gives every row its position; the first position and size of each ``part`` and of
+    each (``part``, ``order``) value come from partial aggregates, so no window holds a whole group.
+    """
+    pos = with_positions(d.select(tie, part, order), [part, order, tie])
+    per_part = group_starts(pos, [part], prefix="p_")
+    per_value = group_starts(pos, [part, order], prefix="v_").drop("v_count")
+    j = pos.join(per_part, part).join(per_value, [part, order])
+    position = F.col("pos") - F.col("p_start") + 1
+    return j.select(
         tie, part, order,
         position.cast("int").alias("position"),
-        (F.col("before") + 1).cast("int").alias("price_rank"),
-        F.when(position <= F.ceil(F.col("total") / 2), 1).otherwise(2).cast("int").alias("half"),
+        (F.col("v_start") - F.col("p_start") + 1).cast("int").alias("price_rank"),
+        F.when(position <= F.ceil(F.col("p_count") / 2), 1).otherwise(2).cast("int").alias("half"),
     )
 
 

@@ -124,3 +124,22 @@ def test_feature_prep_fits_on_train_only(spark, sf):
     out = prep.transform(p).where("split = 'train'").toPandas()
     assert out[PT.MEASURES].min().min() >= 0 and out[PT.MEASURES].max().max() <= 1
     assert isinstance(out, pd.DataFrame)
+
+
+@pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [3.0, 1.0, 2.0, 2.0, 2.0, 10.0], list(range(97))])
+def test_exact_quantiles_match_numpy(spark, values):
+    from tessera.operators import profile as PR
+    rows = [("a", float(v)) for v in values] + [("b", float(v) * 2) for v in values]
+    got = PR.exact_quantiles(spark.createDataFrame(rows, "column_name string, v double")).collect()
+    got = {r.column_name: (r.q0, r.q1, r.q2) for r in got}
+    for name, scale in (("a", 1.0), ("b", 2.0)):
+        expect = np.quantile(np.array(values, dtype=float) * scale, [0.25, 0.5, 0.75])
+        assert np.allclose(got[name], expect)
+
+
+def test_ranks_small_case(spark):
+    from tessera.plans.diamonds import price_ranks
+    d = spark.createDataFrame([(1, "A", 3850), (2, "A", 3850), (3, "A", 4500), (4, "A", 4500), (5, "A", 4600),
+                               (6, "B", 100)], "row_id long, cut string, price int")
+    got = {r.row_id: (r.position, r.price_rank, r.half) for r in price_ranks(d).collect()}
+    assert got == {1: (1, 1, 1), 2: (2, 1, 1), 3: (3, 3, 1), 4: (4, 3, 2), 5: (5, 5, 2), 6: (1, 1, 1)}
