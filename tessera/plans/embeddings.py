@@ -44,3 +44,25 @@ RETRIEVE_TOP_K_SQL = _UNITS_SQL + """
 SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, vec_id) AS rank FROM s) WHERE rank <= 3
 """
+
+# Greedy maximal marginal relevance unrolled for k = 3 over each query's 20 nearest candidates (lam 0.5).
+RETRIEVE_MMR_SQL = _UNITS_SQL + """,
+c AS (SELECT query_id, vec_id, round(score, 12) AS score FROM (
+        SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, vec_id) AS rn FROM s)
+      WHERE rn <= 20),
+cu AS (SELECT c.*, u.u FROM c JOIN u USING (vec_id)),
+r1 AS (SELECT query_id, vec_id AS v1, u AS u1 FROM cu
+       QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) = 1),
+m2 AS (SELECT cu.query_id, cu.vec_id, cu.u, round(0.5 * cu.score - 0.5 * list_dot_product(cu.u, r1.u1), 12) AS mm
+       FROM cu JOIN r1 USING (query_id) WHERE cu.vec_id <> r1.v1),
+r2 AS (SELECT query_id, vec_id AS v2, u AS u2 FROM m2
+       QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY mm DESC, vec_id) = 1),
+m3 AS (SELECT cu.query_id, cu.vec_id,
+         round(0.5 * cu.score - 0.5 * greatest(list_dot_product(cu.u, r1.u1), list_dot_product(cu.u, r2.u2)), 12) AS mm
+       FROM cu JOIN r1 USING (query_id) JOIN r2 USING (query_id) WHERE cu.vec_id <> r1.v1 AND cu.vec_id <> r2.v2),
+r3 AS (SELECT query_id, vec_id AS v3 FROM m3
+       QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY mm DESC, vec_id) = 1)
+SELECT query_id, 1 AS rank, v1 AS vec_id FROM r1
+UNION ALL SELECT query_id, 2, v2 FROM r2
+UNION ALL SELECT query_id, 3, v3 FROM r3
+"""

@@ -21,6 +21,7 @@ CASES = [
     (D.render_prompts, D.RENDER_PROMPTS_SQL),
     (D.attach_sources, D.ATTACH_SOURCES_SQL),
     (EM.retrieve_top_k, EM.RETRIEVE_TOP_K_SQL),
+    (EM.retrieve_mmr, EM.RETRIEVE_MMR_SQL),
     (CV.conversation_history, CV.CONVERSATION_HISTORY_SQL),
     (CV.build_training_text, CV.BUILD_TRAINING_TEXT_SQL),
     (CV.batch_training_texts, CV.BATCH_BY_LENGTH_SQL),
