@@ -70,10 +70,12 @@ def ingest_periodic(spark: SparkSession, src: str, dst: str, checkpoint: str, in
 
 
 def ingest_with_batch_ids(spark: SparkSession, stream: DataFrame, dst: str, checkpoint: str) -> DataFrame:
-    """Append rows together with the id of the micro-batch that carried them."""
+    """Append rows together with the id of the micro-batch that carried them.  Each batch owns the folder
+    ``batch=<id>``, which a retry of that batch replaces, so the output is exactly-once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{dst}/batch={batch_id}")
+        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        out.write.mode("overwrite").parquet(f"{dst}/batch={batch_id}")
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)
