@@ -131,11 +131,11 @@ def tax_market_forest_search(spark: SparkSession, folder: str, seed: int = 42, f
     """Three-fold cross-validation of random-forest regressors over depth {5, 10} x trees {20, 60}."""
     data = split_areas(tax_market_area_features(spark, folder), seed)
     train, test = data.where(~F.col("is_test")).persist(), data.where("is_test")
-    rf = RandomForestRegressor(featuresCol="features", labelCol="count", seed=seed)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="count", seed=seed, cacheNodeIds=True)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [5, 10]).addGrid(rf.numTrees, [20, 60]).build()
     evaluator = RegressionEvaluator(labelCol="count", predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=Pipeline(stages=[_assembler(), rf]), estimatorParamMaps=grid,
-                        evaluator=evaluator, numFolds=folds, seed=seed, parallelism=2)
+                        evaluator=evaluator, numFolds=folds, seed=seed, parallelism=4)
     try:
         model = cv.fit(train)
     finally:
