@@ -132,7 +132,7 @@ def forest_report(prepared: DataFrame, seed: int = 7) -> DataFrame:
                                 impurity="gini", featureSubsetStrategy="0.7", subsamplingRate=0.8, seed=seed,
                                 maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
-    train = prepared.where(F.col("split") == "train").persist()
+    train = M.spread_for_fit(prepared.where(F.col("split") == "train")).persist()
     try:
         model = pipe.fit(train)
     finally:

@@ -38,6 +38,7 @@ def test_parse_and_rejects_partition_positions(spark, sf):
 
 
 def test_log_time_offsets(spark):
+    # made-up log lines for the test
     rows = [("f", 1, '1.2.3.4 - - [21/Jun/2014:10:00:00 -0730] "GET /a HTTP/1.1" 200 -'),
             ("f", 2, '1.2.3.4 - - [32/Jun/2014:10:00:00 -0730] "GET /a HTTP/1.1" 200 5'),
             ("f", 3, '1.2.3.4 - - [21/Jun/2014:10:00:00 -0730] GET /a HTTP/1.1 200 5')]
