@@ -90,7 +90,7 @@ def item_jaccard_distances(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_to_popular(read_table(spark, folder, "item_ratings"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 ITEM_TAGS_EXPLODED_SQL = """
 SELECT item_id, CAST(i - 1 AS INTEGER) AS pos, tags[i] AS tag

@@ -72,7 +72,7 @@ def batch_training_texts(spark: SparkSession, folder: str, size: int = 4) -> Dat
     return batch_by_length(training_texts(conversations(spark, folder)), size)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 CONVERSATION_HISTORY_SQL = """
 WITH c AS (SELECT DISTINCT * FROM conversations)

@@ -56,7 +56,7 @@ def diamond_price_by_carat_fit(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("intercept") + F.col("slope") * F.col("carat")).alias("prediction"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 DIAMOND_CUT_COLOR_PRICE_SQL = """
 WITH g AS (SELECT cut AS group_cut, color, avg(price) AS avg_price FROM diamonds GROUP BY cut, color)

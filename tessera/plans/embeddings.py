@@ -29,7 +29,7 @@ def retrieve_top_k_approximate(spark: SparkSession, folder: str, k: int = 3) ->
     return S.approximate_top_k(embeddings(spark, folder), k)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 _UNITS_SQL = """
 WITH e AS (SELECT vec_id, any_value(CAST(embedding AS DOUBLE[])) AS v FROM embeddings GROUP BY vec_id),

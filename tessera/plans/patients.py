@@ -270,7 +270,7 @@ if __name__ == "__main__":
     main()
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 _M = MEASURES
 

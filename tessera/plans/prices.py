@@ -128,7 +128,7 @@ def price_rows_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 # Valid distinct quotes with trade_date and numeric close, shared by the SQL below.
 _VALID_QUOTES_SQL = r"""

@@ -157,7 +157,7 @@ def state_market_tax_merge(spark: SparkSession, folder: str) -> DataFrame:
     return markets.join(income, "state", "full_outer").select("state", "n_markets", "total_income")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests -----------------------------------------
 
 _NUM = r"CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END"
 

@@ -52,7 +52,7 @@ def test_ordinal_examples(spark):
     assert got == [1, 4, 2, 3, 3, 4, -1, 1, -1]
 
 
-def _enet_reference(x, y, alpha, l1, iters=20000):
+def _enet_by_proximal_gradient(x, y, alpha, l1, iters=20000):
     """Proximal gradient on the raw (uncentred) rows with an unpenalised intercept."""
     n, p = x.shape
     xm, ym = x.mean(0), y.mean()
@@ -69,7 +69,7 @@ def _enet_reference(x, y, alpha, l1, iters=20000):
 def test_elastic_net_matches_proximal_gradient(spark, sf):
     rows = PT.glucose_rows(PT.patients(spark, sf)).toPandas()
     train = rows[~rows.is_test]
-    icpt, coef = _enet_reference(train[PT.GLUCOSE_FEATURES].to_numpy(), train.glucose.to_numpy(), 0.05, 0.05)
+    icpt, coef = _enet_by_proximal_gradient(train[PT.GLUCOSE_FEATURES].to_numpy(), train.glucose.to_numpy(), 0.05, 0.05)
     got = PT.patient_glucose_elastic_net(spark, sf).toPandas().set_index("term")["value"]
     assert got["intercept"] == pytest.approx(icpt, rel=1e-6, abs=1e-6)
     for c, b in zip(PT.GLUCOSE_FEATURES, coef):
@@ -87,7 +87,7 @@ def test_regularization_path_shape_and_end(spark, sf):
     assert path.alpha.iloc[0] > path.alpha.iloc[-1]
     rows = PT.glucose_rows(PT.patients(spark, sf)).toPandas()
     last = path[path.step == 99]
-    _, coef = _enet_reference(rows[PT.GLUCOSE_FEATURES].to_numpy(), rows.glucose.to_numpy(),
+    _, coef = _enet_by_proximal_gradient(rows[PT.GLUCOSE_FEATURES].to_numpy(), rows.glucose.to_numpy(),
                               float(last.alpha.iloc[0]), 0.05, iters=40000)
     assert np.allclose(last.coefficient.to_numpy(), coef, rtol=1e-4, atol=1e-5)
 
