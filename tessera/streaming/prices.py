@@ -40,6 +40,14 @@ def read_price_stream(spark: SparkSession, src: str, max_files: int | None = Non
     return s.select(name.alias("source_file"), *PRICE_FILE_COLUMNS, date_from_filename(name).alias("trade_date"))
 
 
+def read_price_files(spark: SparkSession, src: str) -> DataFrame:
+    """Batch read of every price file under ``src`` as one table, each row tagged with its file and the
+    trade date from the file's name (the same schema and rules as the stream)."""
+    s = spark.read.schema(PRICE_FILE_SCHEMA).option("header", "true").option("pathGlobFilter", "*.CSV").csv(src)
+    name = file_name(F.col("_metadata.file_path"))
+    return s.select(name.alias("source_file"), *PRICE_FILE_COLUMNS, date_from_filename(name).alias("trade_date"))
+
+
 def ingest(spark: SparkSession, src: str, dst: str, checkpoint: str, table: str | None = None,
            max_files: int | None = None) -> DataFrame:
     """Drain the files present into Parquet at ``dst`` and stop; returns the ingested table."""
