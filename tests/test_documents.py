@@ -139,3 +139,25 @@ def test_extract_quarantine_reasons(spark):
     got = {r.event_id: (r.value, r.reason) for r in EV.check_records(df, "props").collect()}
     assert got[1] == (69, None) and got[10] == (-5, None)
     assert all(got[i][1] is not None for i in (2, 3, 4, 5, 6, 7, 8, 9))
+
+
+def test_caller_supplied_encoder_and_model(spark, tiny):
+    import numpy as np
+
+    def letters(texts):
+        # a stand-in encoder for the test: letter frequencies a..h, normalised
+        out = np.zeros((len(texts), 8), dtype=np.float32)
+        for i, t in enumerate(texts):
+            for j, ch in enumerate("abcdefgh"):
+                out[i, j] = t.count(ch)
+        norms = np.linalg.norm(out, axis=1, keepdims=True)
+        return out / np.where(norms == 0, 1, norms)
+
+    enc = R.PandasEncoder(letters, "letters-8", 8)
+    emb = D.passage_embeddings(spark, tiny, enc).toPandas()
+    assert (emb.encoder_id == "letters-8").all() and emb.embedding.map(len).eq(8).all()
+    first = D.document_chunks_by_tokens(spark, tiny).orderBy("doc_id", "chunk_no").first()
+    row = emb[emb.key == f"{first.doc_id}:{first.chunk_no}"].embedding.iloc[0]
+    assert np.allclose(row, letters([first.text])[0], atol=1e-6)
+    answers = D.answer_questions(spark, tiny, model=lambda prompts: [p[-10:] for p in prompts]).toPandas()
+    assert answers.answer.str.len().le(10).all()
