@@ -7,6 +7,8 @@ Placeholder codes 00000 (state totals) and 99999 (other) become areas 0 and 9999
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -43,8 +45,13 @@ def tax_rows(spark: SparkSession, folder: str) -> DataFrame:
     return clean_tax_returns(read_table(spark, folder, "tax_returns"))
 
 
-def tax_clean_table(spark: SparkSession, folder: str, table: str = "tax_clean") -> DataFrame:
-    """Drop and recreate the managed table ``table`` from the cleaning query; returns the table."""
+def tax_clean_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Drop and recreate the managed table ``table`` from the cleaning query; returns the table.
+
+    Without a name each run gets its own (``tax_clean_<id>``): a session whose catalog does not outlive it
+    cannot drop a table left by an earlier session, and Spark refuses to create over its folder.
+    """
+    table = table or f"tax_clean_{uuid.uuid4().hex[:8]}"
     view = f"{table}_source"
     tax_rows(spark, folder).createOrReplaceTempView(view)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
