@@ -54,3 +54,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf, parts):
     _same(scd2.merge(h, s), scd2.merge(h.repartition(parts), s.repartition(parts)))
     r = read_table(spark, sf, "item_ratings")
     _same(catalog.jaccard_to_popular(r), catalog.jaccard_to_popular(r.repartition(parts, F.col("user_id"))))
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, tiny):
+    from tessera.plans import embeddings
+
+    plan = _plan(embeddings.retrieve_top_k(spark, tiny))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    top = _plan(taxes.tax_top_business_income(spark, tiny))
+    assert "TakeOrderedAndProject" in top
