@@ -6,7 +6,8 @@ holds frequent shingles, and so meets many candidates, gets a longer prefix and
 verified only if it shares as many prefix shingles as the smaller m of the two asks for.
 
 Groups of copies are never expanded into all pairs.  Equal sets are one node.  In each shingle's list of
-documents all are first compared with one of them; after that only pairs that are not yet connected are left.
+documents all are first compared with a few of them, in several rounds if need be; after that only pairs that
+are not yet connected are left, and each of those that shares enough of its prefix is verified.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ PERCENT = 75
 #: Largest number of shared prefix shingles asked for, and the cost of one verification in list entries.
 MOST_MATCHES = 6
 VERIFY_COST = 30
+#: Rounds in which all documents of a list are compared with one of them, later with PIVOTS, at most; they end
+#: once the pairs that may be left are no more than LEFT times the entries of all lists.
+ROUNDS, PIVOTS, LEFT = 3, 4, 4
 #: Documents compared with one and the same document by one task, at most about.
 COMPARED = 2000
 
@@ -127,6 +131,26 @@ def verified(pairs: DataFrame, rows: DataFrame, percent: int, width: int) -> Dat
     return texts.mapInArrow(run, "a long, b long")
 
 
+def _alike(n: str, m: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
+def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return lists.withColumn("root", F.col("doc_id"))
+    return lists.join(roots, lists["doc_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
+
+
+def _stars(rooted: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with the first ones of its lists, in an order that changes with ``turn``, if not yet connected."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "root"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
+    return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))) \
+        .where((F.col("p.root") != F.col("root")) & _alike("n", "p.n", percent)) \
+        .select(F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -141,25 +165,33 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     first = saved(some.groupBy("one", "two").agg(F.min("doc_id").alias("doc_id")), "distinct")
     lists = some.join(first, ["one", "two", "doc_id"], "left_semi").select("doc_id", "n", "matches", F.explode("prefix").alias("shingle"))
     in_list = Window.partitionBy("shingle").orderBy("doc_id")
-    lists = lists.withColumn("pivot", F.first(F.struct("doc_id", "n")).over(in_list.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("after", F.lead("doc_id").over(in_list)).where("after is not null or doc_id != pivot.doc_id").drop("after")
-    lists = saved(lists.select("shingle", "doc_id", "n", "matches", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")), "lists")
-
-    def alike(n: str, m: str) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    stars = lists.where((F.col("doc_id") != F.col("pivot")) & alike("n", "pivot_n")).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = saved(verified(stars, rows, percent, width), "links")
-    roots = components(links)
-    rooted = lists.join(roots, lists["doc_id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
-    mixed = rooted.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min_by("root", "doc_id").alias("main")).where("lo != hi")
-    rooted = rooted.where("doc_id != pivot").join(mixed.select("shingle", "main"), "shingle")
-    rest = rooted.where("root != main").alias("x").join(rooted.alias("y"), "shingle") \
-        .where((F.col("x.root") != F.col("y.root")) & alike("x.n", "y.n") & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))) \
+    lists = saved(lists.withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
+                  .where("a is not null or b is not null").drop("a", "b"), "lists")
+    entries = lists.count()
+    links = tried = roots = None
+    for turn in range(ROUNDS):
+        pairs = _stars(_rooted(lists, roots), turn, percent)
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        new = saved(verified(pairs, rows, percent, width), "links")
+        links, tried = (new, pairs) if links is None else (links.union(new), tried.union(pairs))
+        roots = components(links)
+        rooted = _rooted(lists, roots)
+        mixed = saved(rooted.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root", True).alias("main"))
+                      .where("lo != hi").select("shingle", "main"), "mixed")
+        rooted = rooted.join(mixed, "shingle")
+        left = rooted.groupBy("shingle").agg((F.count(F.lit(1)) * F.count_if(F.col("root") != F.col("main"))).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        if left <= LEFT * entries:
+            break
+    x, y = rooted.where("root != main").alias("x"), rooted.alias("y")
+    beyond = F.ceil(F.col("n") * percent / 100) - F.col("matches")  # shingles after the prefix
+    rest = x.withColumn("beyond", beyond).alias("x").join(y.withColumn("beyond", beyond).alias("y"), "shingle") \
+        .where((F.col("x.root") != F.col("y.root")) & _alike("x.n", "y.n", percent) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))) \
         .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked")
-    more = verified(saved(rest.select("a", "b"), "pairs"), rows, percent, width)
-    roots = components(links.union(more))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"),
+             F.max(F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.beyond", "y.beyond")).alias("least")) \
+        .where("shared >= asked and shared >= least").join(tried, ["a", "b"], "left_anti")
+    more = saved(verified(saved(rest.select("a", "b"), "pairs"), rows, percent, width), "links")
+    roots = components(links.union(more)) if more.take(1) else roots
     member = profile.select("doc_id", "n", "one", "two").join(first.withColumnRenamed("doc_id", "least"), ["one", "two"], "left")
     return member.join(roots, member["least"] == roots["node"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "least", "doc_id")).alias("component_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import slices
 
-BITS = 18
+BITS = 20
 PARTS = 64
 
 
