@@ -34,13 +34,37 @@ BEGINNINGS = (4, 5, 6)
 
 _MARKS = re.escape("".join(c for c in LOOKS_LIKE if not c.isdigit()))
 _SUSPICIOUS = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_][\s.\-_*]{{1,2}}){{2,}}[^\W\d_](?![^\W_])"        # single letters with separators
+    rf"(?<![^\W_])(?:[^\W\d_][ \t\r\n.\-_*]{{1,2}}){{2,}}[^\W\d_](?![^\W_])"        # single letters with separators
     rf"|[0-9{_MARKS}]*[^\W\d_]+[0-9{_MARKS}]+(?:[^\W\d_]+[0-9{_MARKS}]*)+"      # look-alikes between letters
     rf"|(?<!\w)[0-9{_MARKS}]+[^\W\d_]{{2,}}"                                    # or in front of them
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                      # three equal letters in a row
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
+_IS_LETTER, _IS_ALIKE = np.zeros(256, bool), np.zeros(256, bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_IS_ALIKE[[*range(48, 58), *(ord(c) for c in LOOKS_LIKE)]] = True
+
+
+def suspicious(column: pa.Array) -> np.ndarray:
+    """Which texts may hold a disguised word; the others need no restoring.
+
+    Signs are a look-alike in front of a letter, three equal ASCII letters in a row, or single letters close together.
+    """
+    data, at = buffers(column)
+    if len(data) < 3:
+        return np.ones(len(column), bool)
+    letter = _IS_LETTER[data]
+    found = np.zeros(len(data), bool)
+    found[:-1] = _IS_ALIKE[data[:-1]] & letter[1:]
+    found[:-2] |= (data[:-2] | 32 == data[1:-1] | 32) & (data[1:-1] | 32 == data[2:] | 32) & letter[:-2] & (data[:-2] < 128)
+    around = np.concatenate([[False], letter, [False]])
+    alone = np.concatenate([letter & ~around[:-2] & ~around[2:], np.zeros(3, bool)])
+    next_alone = alone[2:-1] | alone[3:]  # one or two separators on
+    found |= alone[:-3] & next_alone
+    return np.bincount(np.repeat(np.arange(len(column)), np.diff(at)), found, len(column)) > 0
+
+
 def _trigrams(column: pa.Array) -> np.ndarray:
     """Codes of three symbols in a row (0 other, 1-26 letters), set in the bits that choose a counting cell."""
     data, _ = buffers(column)
@@ -89,6 +113,10 @@ class CharacterModel:
     def restore_text(self, text: str) -> str:
         return _SUSPICIOUS.sub(lambda m: self.restore(m[0]), text)
 
+    def restore_all(self, column: pa.Array) -> list[str]:
+        """Every text with its suspicious stretches restored; nulls as empty texts."""
+        return [self.restore_text(t) if t and s else t or "" for t, s in zip(column.to_pylist(), suspicious(column))]
+
 
 def fit_characters(documents: DataFrame, text: str = "text") -> CharacterModel:
     """Character model from all texts; the counts have one size for any corpus."""
@@ -117,15 +145,14 @@ class ToxicWords:
     share: dict[str, float]
     otherwise: float
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "starts", frozenset(s[: BEGINNINGS[0]] for s in self.share))
+
     def score(self, text: str) -> float:
         """Probability that the text is toxic: 1 minus the chance that none of its listed words makes it so."""
-        share, clean = self.share, 1 - self.otherwise
-        for w in set(_WORD.findall(text.lower())):
-            p = share.get(w, 0.0)
-            for k in BEGINNINGS:
-                if len(w) > k:
-                    p = max(p, share.get(w[:k] + "-", 0.0))
-            clean *= 1 - p
+        share, starts, clean = self.share, self.starts, 1 - self.otherwise
+        for w in sorted(w for w in set(_WORD.findall(text.lower())) if w[: BEGINNINGS[0]] in starts):
+            clean *= 1 - max(share.get(w, 0.0), *(share.get(w[:k] + "-", 0.0) for k in BEGINNINGS if len(w) > k), 0.0)
         return 1 - clean
 
 
@@ -150,9 +177,9 @@ def fit_toxic_words(labelled: DataFrame, model: CharacterModel, text: str = "tex
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: Counter[tuple[str, int]] = Counter()
             for b in slices(batches, 0):
-                for i, t in enumerate(b.column(0).to_pylist()):
+                for i, t in enumerate(model.restore_all(b.column(0))):
                     seen["", i] += 1
-                    for sign, marks in _signs(model.restore_text(t or "")).items():
+                    for sign, marks in _signs(t).items():
                         if known is None or sign in known:
                             first, *rest = marks
                             seen[sign, first] += 1
@@ -187,8 +214,7 @@ def score_toxicity(documents: DataFrame, characters: CharacterModel, words: Toxi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters, words = models.value
         for b in slices(batches):
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([words.score(characters.restore_text(t or "")) for t in b.column(1).to_pylist()],
-                                                                    pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(map(words.score, characters.restore_all(b.column(1))), pa.float64())], ["doc_id", "score"])
 
     rows = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
