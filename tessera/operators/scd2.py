@@ -4,8 +4,8 @@ History rows carry ``is_current``, ``is_deleted``, ``start_date`` and ``end_date
 key ends on 9999-12-31.  The snapshot is the complete source: keys missing from it are deletions.
 
 The whole merge is one full outer join (snapshot keys against open history rows) followed by one
-generator that emits one or two versions per joined row.  Closed history never matches the join key,
-so it flows through unchanged.  A repeated snapshot key fails the job at run time via ``raise_error``
+generator that emits one or two versions per joined row.  Closed history stays out of the join, so it
+is neither shuffled nor gathered, and flows through unchanged.  A repeated snapshot key fails the job at run time via ``raise_error``
 inside the aggregate that the join already needs, adding no extra shuffle.
 """
 
@@ -36,10 +36,12 @@ def detect_changes(history: DataFrame, snapshot: DataFrame, as_of: dt.date | str
                 .otherwise(F.col("src_attr")).alias("src_attr"),
                 F.lit(True).alias("_in_snapshot"))
     )
-    hist = history.select(*HISTORY_COLUMNS).withColumn(
-        "_open_id", F.when(F.col("end_date") == F.lit(OPEN_END), F.col("id")))
-    j = hist.join(snap, hist["_open_id"] == snap["src_id"], "full_outer")
-    matched = F.col("_open_id").isNotNull() & F.col("_in_snapshot").isNotNull()
+    hist = history.select(*HISTORY_COLUMNS)
+    is_open = F.coalesce((F.col("end_date") == F.lit(OPEN_END)) & F.col("id").isNotNull(), F.lit(False))
+    closed = hist.where(~is_open).withColumns({c: F.lit(None).cast(snap.schema[c].dataType) for c in snap.columns})
+    hist = hist.where(is_open)
+    j = hist.join(snap, hist["id"] == snap["src_id"], "full_outer").unionByName(closed)
+    matched = F.col("id").isNotNull() & F.col("_in_snapshot").isNotNull()
     action = (
         F.when(matched & (~F.col("attr").eqNullSafe(F.col("src_attr")) | F.col("is_deleted")), "UPSERT")
         .when(F.col("_in_snapshot").isNull() & F.col("is_current"), "DELETE")

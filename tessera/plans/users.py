@@ -12,13 +12,15 @@ payloads does not gather in one task.  Passwords are never selected.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import name_code
-from tessera.sources.tables import read_table
+from tessera.session import checkpoint_root
+from tessera.sources.tables import read_if_exists, read_table
 
 # The user fields that are loaded; everything else in a payload (passwords included) is ignored.
 USER_SCHEMA = T.StructType([
@@ -82,11 +84,7 @@ def load_users(payloads: DataFrame, target: DataFrame | None = None) -> dict[str
 def append_new_users(spark: SparkSession, payloads: DataFrame, target_path: str,
                      quarantine_path: str | None = None) -> DataFrame:
     """Append only new emails to the Parquet table at ``target_path``; quarantine the rest."""
-    try:
-        target = spark.read.parquet(target_path)
-    except Exception:
-        target = None
-    out = load_users(payloads, target)
+    out = load_users(payloads, read_if_exists(spark, target_path))
     out["new_users"].write.mode("append").parquet(target_path)
     if quarantine_path:
         out["bad_payloads"].write.mode("append").parquet(f"{quarantine_path}/payloads")
@@ -95,8 +93,10 @@ def append_new_users(spark: SparkSession, payloads: DataFrame, target_path: str,
 
 
 def user_payload_load(spark: SparkSession, folder: str) -> DataFrame:
-    """New users flattened from valid payloads, keyed by email, against an empty target."""
-    return load_users(read_table(spark, folder, "user_payloads"))["new_users"]
+    """Load users into a new table, with unusable payloads and users in quarantine, and read the table."""
+    root = f"{checkpoint_root(spark)}/tessera/users/{uuid.uuid4().hex}"
+    append_new_users(spark, read_table(spark, folder, "user_payloads"), f"{root}/users", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/users")
 
 
 def user_name_codes(spark: SparkSession, folder: str) -> DataFrame:

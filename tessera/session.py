@@ -15,15 +15,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def build_session(app: str = "tessera", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app: str = "tessera", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with UTC time, adaptive execution and Arrow transfer, and no web UI."""
+    """A session with UTC time, adaptive execution and Arrow transfer, and no web UI.
+
+    The number of shuffle partitions stays as the cluster or ``spark-submit`` sets it unless one is given.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +33,8 @@ def build_session(app: str = "tessera", master: str | None = None, shuffle_parti
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tessera.operators import chunking as C
 from tessera.operators import retrieval as R
 from tessera.plans import conversations as CV

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tessera.operators import scd2
 from tessera.plans import dimensions, weblogs
 

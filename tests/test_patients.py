@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tessera.operators import models as M
 from tessera.plans import patients as PT
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparison import rows_of
 from tessera.operators import scd2
 from tessera.operators.windows import windowed_counts
 from tessera.plans import actions, catalog, dimensions, prices, taxes, weblogs

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tessera.plans import prices
 
 CASES = [

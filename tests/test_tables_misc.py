@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tessera.functions import vectors as V
 from tessera.plans import catalog, diamonds, taxes, users
 
