@@ -5,6 +5,9 @@ more share at least m shingles within their first n - ceil(t * n) + m, for any m
 holds frequent shingles, and so meets many candidates, gets a longer prefix and a larger m: a pair is then
 verified only if it shares as many prefix shingles as the smaller m of the two asks for.
 
+A pair's first shared shingle can't lie late in both documents, as all before it is unshared.  Documents that
+put a common passage after much text of their own therefore never meet in the passage's lists.
+
 Groups of copies are never expanded into all pairs.  Equal sets are one node.  In each shingle's list of
 documents all are first compared with a few of them, in several rounds if need be; after that only pairs that
 are not yet connected are left, and each of those that shares enough of its prefix is verified.
@@ -131,9 +134,20 @@ def verified(pairs: DataFrame, rows: DataFrame, percent: int, width: int) -> Dat
     return texts.mapInArrow(run, "a long, b long")
 
 
-def _alike(n: str, m: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _early(percent: int) -> Column:
+    """Whether an entry is among those of which any similar pair has one in its first shared lists."""
+    return (F.col("pos") - F.col("matches") + 1) * (100 + percent) <= F.col("n") * (100 - percent)
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough with a shingle at these places among their first shared ones.
+
+    The k-th shared shingle has pos - k + 1 unshared ones before it (pos counts from 0) on each side.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    unshared = n + m - 2 * F.ceil((n + m) * percent / (100 + percent))
+    asked = F.least(f"{x}.matches", f"{y}.matches")
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.col(f"{x}.pos") + F.col(f"{y}.pos") <= unshared + 2 * (asked - 1))
 
 
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -144,13 +158,26 @@ def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 def _stars(rooted: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each document with the first ones of its lists, in an order that changes with ``turn``, if not yet connected."""
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "root"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
-    return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))) \
-        .where((F.col("p.root") != F.col("root")) & _alike("n", "p.n", percent)) \
+    order = Window.partitionBy("shingle").orderBy(F.desc("early"), F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "matches", "pos", "root"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
+    return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))).withColumn("own", F.struct("n", "matches", "pos")) \
+        .where((F.col("p.root") != F.col("root")) & _may_link("own", "p", percent)) \
         .select(F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
 
 
+def _unconnected(rooted: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different roots that share as many early shingles as asked for.
+
+    In each list the documents outside its main group meet the others; of two that meet, one has the shingle early.
+    """
+    x = rooted.where("root != main").withColumn("meets", F.when(F.col("early"), "all").otherwise("early"))
+    y = rooted.withColumn("meets", F.explode(F.when(F.col("early"), F.array(F.lit("all"), F.lit("early"))).otherwise(F.array(F.lit("all")))))
+    return x.alias("x").join(y.alias("y"), ["shingle", "meets"]) \
+        .where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))) \
+        .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked").select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -163,10 +190,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     profile = saved(profiles(rows, frequency, percent, width), "profiles")
     some = profile.where("n > 0 and doc_id is not null")
     first = saved(some.groupBy("one", "two").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    lists = some.join(first, ["one", "two", "doc_id"], "left_semi").select("doc_id", "n", "matches", F.explode("prefix").alias("shingle"))
-    in_list = Window.partitionBy("shingle").orderBy("doc_id")
-    lists = saved(lists.withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
-                  .where("a is not null or b is not null").drop("a", "b"), "lists")
+    lists = some.join(first, ["one", "two", "doc_id"], "left_semi").select("doc_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle")) \
+        .withColumn("early", _early(percent))
+    in_list = Window.partitionBy("shingle").orderBy(F.desc("early"), "doc_id")
+    lists = saved(lists.withColumn("met", F.first("early").over(in_list)).withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
+                  .where("met and (a is not null or b is not null)").drop("met", "a", "b"), "lists")
     entries = lists.count()
     links = tried = roots = None
     for turn in range(ROUNDS):
@@ -179,18 +207,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         mixed = saved(rooted.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root", True).alias("main"))
                       .where("lo != hi").select("shingle", "main"), "mixed")
         rooted = rooted.join(mixed, "shingle")
-        left = rooted.groupBy("shingle").agg((F.count(F.lit(1)) * F.count_if(F.col("root") != F.col("main"))).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        outside, early = F.col("root") != F.col("main"), F.col("early")
+        meetings = F.count_if(outside & early) * F.count(F.lit(1)) + F.count_if(outside & ~early) * F.count_if(early)
+        left = rooted.groupBy("shingle").agg(meetings.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
         if left <= LEFT * entries:
             break
-    x, y = rooted.where("root != main").alias("x"), rooted.alias("y")
-    beyond = F.ceil(F.col("n") * percent / 100) - F.col("matches")  # shingles after the prefix
-    rest = x.withColumn("beyond", beyond).alias("x").join(y.withColumn("beyond", beyond).alias("y"), "shingle") \
-        .where((F.col("x.root") != F.col("y.root")) & _alike("x.n", "y.n", percent) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))) \
-        .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"),
-             F.max(F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.beyond", "y.beyond")).alias("least")) \
-        .where("shared >= asked and shared >= least").join(tried, ["a", "b"], "left_anti")
-    more = saved(verified(saved(rest.select("a", "b"), "pairs"), rows, percent, width), "links")
+    rest = saved(_unconnected(rooted, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = saved(verified(rest, rows, percent, width), "links")
     roots = components(links.union(more)) if more.take(1) else roots
     member = profile.select("doc_id", "n", "one", "two").join(first.withColumnRenamed("doc_id", "least"), ["one", "two"], "left")
     return member.join(roots, member["least"] == roots["node"], "left") \
