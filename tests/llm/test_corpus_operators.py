@@ -65,6 +65,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    """Many documents quote one passage, with own text that leaves them just above or below the threshold."""
+    passage, texts = [f"p{k}" for k in range(60)], {}
+    for i in range(120):
+        own = [f"o{i % 40}x{k}" if i % 3 else f"o{i}x{k}" for k in range(rng.randint(2, 16))]
+        texts[i] = " ".join(own + passage if i % 2 else passage + own)
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
+
+
 def test_repeats_equal_brute_force(spark):
     passage = LONG[:450]
     texts = {1: "start " + passage + " end", 2: passage[100:350] + LONG[900:1200], 3: "ab " * 150, 4: LONG[2000:2199], 5: LONG[2000:2199], 6: "é" * 120, 7: ""}
