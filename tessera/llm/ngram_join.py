@@ -33,28 +33,40 @@ PERCENT = 75
 MOST_MATCHES = 6
 VERIFY_COST = 30
 #: Rounds in which all documents of a list are compared with one of them, later with PIVOTS, at most; they end
-#: once the pairs that may be left are no more than LEFT times the entries of all lists.
+#: once the pairs that may be left are no more than LEFT times the entries of all lists, or a round hardly lowers them.
 ROUNDS, PIVOTS, LEFT = 3, 4, 4
+#: Passes of the component search between rounds; what they leave apart costs comparisons, no links.
+PASSES = 2
 #: Documents compared with one and the same document by one task, at most about.
 COMPARED = 2000
 
 
-def shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of every text as (text, hash), sorted by both.
+def all_shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of every text, in order and with repeats, as (text, hash).
 
     A text of fewer than ``width`` words has its whole sequence as one shingle; one without words has none.
     """
     hashes, first = words(*buffers(column))
     count = np.diff(first)
-    of = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(hashes)) - first[of]
+    held = np.maximum(count - width + 1, np.minimum(count, 1))
+    of = np.repeat(np.arange(len(count)), held)
+    start = np.arange(len(of)) + np.repeat(first[:-1] - np.cumsum(held) + held, held)
+    padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
     total = np.zeros(len(hashes), np.uint64)
     for k in range(width):
-        total[: len(hashes) - k] += np.where(place[: len(hashes) - k] + k < count[of[: len(hashes) - k]], hashes[k:], 0) * np.uint64(pow(int(STEP), k + 1, 2**64))
-    keep = place <= np.maximum(count[of] - width, 0)
-    of, total = of[keep], mix(total[keep] + np.minimum(count[of[keep]], width).astype(np.uint64))
-    order = np.lexsort((total, of))
-    of, total = of[order], total[order]
+        total += padded[k : k + len(hashes)] * np.uint64(pow(int(STEP), k + 1, 2**64))
+    total = total[start]
+    for i in np.flatnonzero((count > 0) & (count < width)):
+        total[np.searchsorted(of, i)] = sum(int(h) * pow(int(STEP), k + 1, 2**64) for k, h in enumerate(hashes[first[i] : first[i + 1]])) % 2**64
+    return of, mix(total + np.minimum(count, width).astype(np.uint64)[of])
+
+
+def shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of every text as (text, hash), sorted by both."""
+    of, total = all_shingles(column, width)
+    at = np.searchsorted(of, np.arange(len(column) + 1)).tolist()
+    for start, end in zip(at, at[1:]):
+        total[start:end].sort()
     new = np.ones(len(of), bool)
     new[1:] = (of[1:] != of[:-1]) | (total[1:] != total[:-1])
     return of[new], total[new]
@@ -85,7 +97,7 @@ def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -
             if len(some):
                 one[some] = np.add.reduceat(mix(h), start[some])
                 two[some] = np.add.reduceat(mix(h ^ STEP), start[some])
-            order = np.lexsort((h, seen, of))
+            order = np.concatenate([s + np.argsort(seen[s:e], kind="stable") for s, e in zip(start.tolist(), start[1:].tolist())])
             h, extra = h[order].view(np.int64), np.maximum(seen[order] - usual, 0)
             least = -(-n * percent // 100)
             matches = [1] * len(n)
@@ -102,13 +114,14 @@ def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -
 def verified(pairs: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) whose texts have a similarity of ``percent`` or more.
 
-    Each b's text is sent to its a; an a with many partners is compared in several tasks.
+    Each b's text is sent to its a; an a with many partners is compared in several tasks.  The list of texts
+    needed is written first: Spark then knows its size, and shuffles the texts only if it is too long to broadcast.
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("parts"))
     dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))
-    needed = dealt.select("a", "part", F.col("a").alias("doc_id"), F.lit(0).alias("role")).distinct() \
+    needed = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc_id"), F.lit(0).alias("role")) \
         .union(dealt.select("a", "part", F.col("b").alias("doc_id"), F.lit(1).alias("role")))
-    texts = needed.join(rows, "doc_id").repartition("a", "part").sortWithinPartitions("a", "part", "role") \
+    texts = saved(needed, "needed").join(rows, "doc_id").repartition("a", "part").sortWithinPartitions("a", "part", "role") \
         .select("a", "text", "part", "role", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +199,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     no component.  Rows that share an id count as versions of one document.
     """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    frequency = count_hashes(rows.select("text"), lambda column: shingles(column, width)[1])
+    frequency = count_hashes(rows.select("text"), lambda column: all_shingles(column, width)[1])
     profile = saved(profiles(rows, frequency, percent, width), "profiles")
     some = profile.where("n > 0 and doc_id is not null")
     first = saved(some.groupBy("one", "two").agg(F.min("doc_id").alias("doc_id")), "distinct")
@@ -196,13 +209,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     lists = saved(lists.withColumn("met", F.first("early").over(in_list)).withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
                   .where("met and (a is not null or b is not null)").drop("met", "a", "b"), "lists")
     entries = lists.count()
-    links = tried = roots = None
+    links = tried = roots = before = None
     for turn in range(ROUNDS):
         pairs = _stars(_rooted(lists, roots), turn, percent)
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         new = saved(verified(pairs, rows, percent, width), "links")
         links, tried = (new, pairs) if links is None else (links.union(new), tried.union(pairs))
-        roots = components(links)
+        roots = components(links, PASSES)
         rooted = _rooted(lists, roots)
         mixed = saved(rooted.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root", True).alias("main"))
                       .where("lo != hi").select("shingle", "main"), "mixed")
@@ -210,11 +223,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         outside, early = F.col("root") != F.col("main"), F.col("early")
         meetings = F.count_if(outside & early) * F.count(F.lit(1)) + F.count_if(outside & ~early) * F.count_if(early)
         left = rooted.groupBy("shingle").agg(meetings.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
-        if left <= LEFT * entries:
+        if left <= LEFT * entries or before is not None and 2 * left > before:
             break
+        before = left
     rest = saved(_unconnected(rooted, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     more = saved(verified(rest, rows, percent, width), "links")
-    roots = components(links.union(more)) if more.take(1) else roots
+    roots = components(links.union(more))
     member = profile.select("doc_id", "n", "one", "two").join(first.withColumnRenamed("doc_id", "least"), ["one", "two"], "left")
     return member.join(roots, member["least"] == roots["node"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "least", "doc_id")).alias("component_id"))

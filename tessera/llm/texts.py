@@ -22,6 +22,7 @@ _LOWER[65:91] += 32
 #: Tab, line feed, vertical tab, form feed, carriage return and space.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_WORD_VALUES = np.where(IS_SPACE, np.uint64(0), BYTE_VALUES[_LOWER])
 
 
 def as_text(column: pa.Array) -> pa.Array:
@@ -60,17 +61,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers = np.ones(1, np.uint64)
+_powers: dict[int, np.ndarray] = {}
 
 
-def powers(n: int) -> np.ndarray:
-    """STEP to the powers 0 to n - 1, modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        steps = np.full(max(n, 4096), STEP, np.uint64)
+def powers(n: int, base: int = int(STEP)) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    if len(_powers.get(base, ())) < n:
+        steps = np.full(max(n, 4096), base, np.uint64)
         steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
-    return _powers[:n]
+        _powers[base] = np.multiply.accumulate(steps)
+    return _powers[base][:n]
 
 
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +88,7 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))[: len(data)] if starts[0] == 0 \
-        else np.concatenate([np.zeros(starts[0], np.int64), np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))])
-    values = BYTE_VALUES[_LOWER[data]] * powers(int(place.max()) + 1)[place]
-    values[~solid] = 0
-    return mix(np.add.reduceat(values, starts)), np.searchsorted(starts, at)
+    # A byte counts by its place in the word: by its place in the whole array, divided by that of the word's start.
+    values = _WORD_VALUES[data] * powers(len(data))
+    hashes = np.add.reduceat(values, starts) * powers(len(data), pow(int(STEP), -1, 2**64))[starts]
+    return mix(hashes), np.searchsorted(starts, at)
