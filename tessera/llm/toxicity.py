@@ -13,7 +13,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,11 +33,12 @@ COST = {"alike": 1.0, "skip": 0.5, "repeat": 3.0, "other": 7.0}
 BEGINNINGS = (4, 5, 6)
 
 _MARKS = re.escape("".join(c for c in LOOKS_LIKE if not c.isdigit()))
+#: A reading that begins with letters or look-alikes begins with the first of them, so none is tried in their middle.
 _SUSPICIOUS = re.compile(
     rf"(?<![^\W_])(?:[^\W\d_][ \t\r\n.\-_*]{{1,2}}){{2,}}[^\W\d_](?![^\W_])"        # single letters with separators
-    rf"|[0-9{_MARKS}]*[^\W\d_]+[0-9{_MARKS}]+(?:[^\W\d_]+[0-9{_MARKS}]*)+"      # look-alikes between letters
+    rf"|(?<![^\W\d_])(?<![0-9{_MARKS}])[0-9{_MARKS}]*[^\W\d_]+[0-9{_MARKS}]+(?:[^\W\d_]+[0-9{_MARKS}]*)+"  # look-alikes between letters
     rf"|(?<!\w)[0-9{_MARKS}]+[^\W\d_]{{2,}}"                                    # or in front of them
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                      # three equal letters in a row
+    rf"|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                        # three equal letters in a row
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
@@ -126,15 +127,32 @@ def fit_characters(documents: DataFrame, text: str = "text") -> CharacterModel:
     return CharacterModel(-np.log((count + 5 * after_one[None]) / (total + 5)).astype(np.float32))
 
 
-def _signs(text: str) -> dict[str, set[int]]:
-    """Words of three or more letters and the beginnings (marked by a hyphen) of longer ones, each with hashes of
-    the words before it."""
+def _of_word(word: str) -> tuple[str, ...]:
+    """The word itself and, marked by a hyphen, its beginnings."""
+    return (word, *(word[:k] + "-" for k in BEGINNINGS if len(word) > k))
+
+
+class _Known(dict):
+    """For any word, those of its signs that are on a list (all signs without one); each word is looked up once."""
+
+    def __init__(self, listed: Container[str] | None) -> None:
+        self.listed = listed
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        found = self[word] = tuple(s for s in _of_word(word) if self.listed is None or s in self.listed)
+        return found
+
+
+def _signs(text: str, known: _Known) -> dict[str, set[int]]:
+    """Words of three or more letters and the beginnings of longer ones, as far as they are known, each with hashes
+    of the words before it."""
     signs: dict[str, set[int]] = {}
     words = _WORD.findall(text.lower())
-    for before, w in zip(["", *words], words):
-        mark = zlib.crc32(before.encode())
-        for sign in (w, *(w[:k] + "-" for k in BEGINNINGS if len(w) > k)):
-            signs.setdefault(sign, set()).add(mark)
+    for i, found in enumerate(map(known.__getitem__, words)):
+        if found:
+            mark = zlib.crc32(words[i - 1].encode() if i else b"")
+            for sign in found:
+                signs.setdefault(sign, set()).add(mark)
     return signs
 
 
@@ -145,15 +163,21 @@ class ToxicWords:
     share: dict[str, float]
     otherwise: float
 
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "starts", frozenset(s[: BEGINNINGS[0]] for s in self.share))
+    def chance(self, word: str) -> float:
+        """Share of the word or of that of its beginnings that has the largest; 0 if none is listed."""
+        return max(self.share.get(s, 0.0) for s in _of_word(word))
 
-    def score(self, text: str) -> float:
-        """Probability that the text is toxic: 1 minus the chance that none of its listed words makes it so."""
-        share, starts, clean = self.share, self.starts, 1 - self.otherwise
-        for w in sorted(w for w in set(_WORD.findall(text.lower())) if w[: BEGINNINGS[0]] in starts):
-            clean *= 1 - max(share.get(w, 0.0), *(share.get(w[:k] + "-", 0.0) for k in BEGINNINGS if len(w) > k), 0.0)
-        return 1 - clean
+    def scores(self, texts: list[str]) -> list[float]:
+        """Probability that each text is toxic: 1 minus the chance that none of its listed words makes it so."""
+        starts = {s[: BEGINNINGS[0]] for s in self.share}
+        parts = [set(t.lower().split()) for t in texts]
+        maybe = (p for p in set().union(*parts) if p[: BEGINNINGS[0]] in starts or not p.isalpha())
+        marked = {p: found for p in maybe if (found := {w: c for w in _WORD.findall(p) if w[: BEGINNINGS[0]] in starts and (c := self.chance(w))})}
+        scores = []
+        for own in parts:
+            words = {w: c for p in own & marked.keys() for w, c in marked[p].items()}
+            scores.append(1 - (1 - self.otherwise) * math.prod(1 - words[w] for w in sorted(words)))
+        return scores
 
 
 def _chance(hits: int, total: int, rate: float) -> float:
@@ -177,14 +201,13 @@ def fit_toxic_words(labelled: DataFrame, model: CharacterModel, text: str = "tex
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: Counter[tuple[str, int]] = Counter()
             for b in slices(batches, 0):
+                signs = _Known(known)
                 for i, t in enumerate(model.restore_all(b.column(0))):
                     seen["", i] += 1
-                    for sign, marks in _signs(t).items():
-                        if known is None or sign in known:
-                            first, *rest = marks
-                            seen[sign, first] += 1
-                            for mark in rest:
-                                seen[sign, mark] += 0
+                    for sign, (first, *rest) in _signs(t, signs).items():
+                        seen[sign, first] += 1
+                        for mark in rest:
+                            seen[sign, mark] += 0
             yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in seen], pa.string()), pa.array([m for _, m in seen], pa.int64()),
                                               pa.array(list(seen.values()), pa.int64())], ["sign", "mark", "n"])
 
@@ -214,7 +237,7 @@ def score_toxicity(documents: DataFrame, characters: CharacterModel, words: Toxi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters, words = models.value
         for b in slices(batches):
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(map(words.score, characters.restore_all(b.column(1))), pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(words.scores(characters.restore_all(b.column(1))), pa.float64())], ["doc_id", "score"])
 
     rows = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
