@@ -16,11 +16,14 @@ from tessera.sources.tables import read_table
 
 
 def diamond_cut_color_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Average price per (cut, colour), joined back to every diamond of that colour."""
+    """Average price per (cut, colour), joined back to every diamond of that colour.
+
+    Both are grades of fixed scales, so the averages are few and are sent to the diamonds.
+    """
     d = read_table(spark, folder, "diamonds")
     groups = d.groupBy("cut", "color").agg(F.avg("price").alias("avg_price")).select(
         F.col("cut").alias("group_cut"), "color", "avg_price")
-    return d.select("row_id", "color", "cut", "carat").join(groups, "color").select(
+    return d.select("row_id", "color", "cut", "carat").join(F.broadcast(groups), "color").select(
         "row_id", "color", "cut", "carat", "group_cut", "avg_price")
 
 
@@ -29,11 +32,12 @@ def price_ranks(d: DataFrame, part: str = "cut", order: str = "price", tie: str
 
     One global sort gives every row its position; the first position and size of each ``part`` and of
     each (``part``, ``order``) value come from partial aggregates, so no window holds a whole group.
+    ``part`` is a grade of a fixed scale: its few starts are sent to the rows.
     """
     pos = with_positions(d.select(tie, part, order), [part, order, tie])
     per_part = group_starts(pos, [part], prefix="p_")
     per_value = group_starts(pos, [part, order], prefix="v_").drop("v_count")
-    j = pos.join(per_part, part).join(per_value, [part, order])
+    j = pos.join(F.broadcast(per_part), part).join(per_value, [part, order])
     position = F.col("pos") - F.col("p_start") + 1
     return j.select(
         tie, part, order,

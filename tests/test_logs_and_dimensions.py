@@ -107,3 +107,12 @@ def test_change_time_example(spark):
     assert r.local_time == dt.datetime(2022, 2, 3, 17, 10, 3)
     assert r.from_millis == dt.datetime(2022, 2, 2, 18, 18, 46, 704000)
     assert r.from_local == dt.datetime(2022, 2, 4, 1, 10, 3)
+
+
+def test_log_fields_with_odd_characters(spark):
+    # made-up log lines: text after the size, and a line feed inside the time
+    good = '1.2.3.4 - bob [01/Feb/2024:10:00:00 +0000] "GET /a\\$1 HTTP/1.1" 200 - "agent"\nmore'
+    lines = [("f", 1, good), ("f", 2, good.replace(":00 +", ":00\n+")), ("f", 3, "a\nb\nc"), ("f", 4, None)]
+    got = {r.line_no: r for r in weblogs.parse_access_lines(spark.createDataFrame(lines, "log_file string, line_no long, line string")).collect()}
+    assert got[1].accepted and (got[1].user_id, got[1].endpoint, got[1].response_code, got[1].content_size) == ("bob", "/a\\$1", 200, None)
+    assert not any(got[n].accepted for n in (2, 3, 4))

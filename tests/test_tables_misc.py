@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duck
 from tessera.functions import vectors as V
-from tessera.plans import catalog, diamonds, taxes, users
+from tessera.plans import catalog, diamonds, events, taxes, users
 
 CASES = [
     (users.user_payload_load, users.USER_PAYLOAD_LOAD_SQL),
@@ -90,3 +90,11 @@ def test_forest_search_picks_lowest(spark, sf):
     res = taxes.tax_market_forest_search(spark, sf).toPandas()
     assert len(res) == 4 and res.is_best.sum() == 1
     assert res.loc[res.is_best, "avg_rmse"].iloc[0] == res.avg_rmse.min()
+
+
+def test_invalid_records_are_written_with_a_reason(spark, tmp_path):
+    # made-up model output
+    rows = spark.createDataFrame([(1, '{"k": 3}'), (2, '{"k": "3"}'), (3, "{"), (4, None)], "event_id long, props string")
+    valid, quarantined = events.write_records(rows, str(tmp_path / "out"))
+    assert [tuple(r) for r in valid.collect()] == [(1, 3)]
+    assert {r.event_id: r.reason for r in quarantined.collect()} == {2: "k is not an integer", 3: "invalid json", 4: "missing text"}
