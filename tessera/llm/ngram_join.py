@@ -235,7 +235,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document, that of the smallest id, from each group of near duplicates; all columns unchanged.
-    Rows with a null id are kept."""
-    groups = near_duplicates(documents, key, text).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(groups, documents[key] == groups["doc_id"], "left_anti")
+    """One row, that of the smallest id, from each group of near duplicates; all columns unchanged.
+
+    Every row counts by itself, so of rows that share an id and a text one is left.  A row with a null id is
+    left only if its whole group has none.
+    """
+    rows = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, "_row", text).select(F.col("doc_id").alias("_row"), "component_id")
+    members = saved(rows.select("_row", F.col(key).alias("id")).join(groups, "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first"))
+    others = saved(members.join(first.select("first._row"), "_row", "left_anti").select("_row"), "others")
+    return rows.join(others, "_row", "left_anti").select(*documents.columns)

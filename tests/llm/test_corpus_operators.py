@@ -75,6 +75,17 @@ def test_near_duplicates_around_a_common_passage(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
 
 
+def test_one_copy_outlives_both_kinds_of_deduplication(spark):
+    """Texts of over 200 bytes delivered twice, under one id, without an id and under several."""
+    same, unnamed, mixed, several = (LONG[k : k + 600] for k in (0, 3000, 6000, 9000))
+    rows = [(1, same), (1, same), (None, unnamed), (None, unnamed), (None, mixed), (4, mixed), (None, mixed), (6, several), (5, several), (7, LONG[12000:12600]), (7, "another text")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = {(1, same), (None, unnamed), (4, mixed), (5, several), (7, LONG[12000:12600]), (7, "another text")}
+    for got in (kept, repeats.drop_repeats(kept)):
+        got = [tuple(r) for r in got.collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_repeats_equal_brute_force(spark):
     passage = LONG[:450]
     texts = {1: "start " + passage + " end", 2: passage[100:350] + LONG[900:1200], 3: "ab " * 150, 4: LONG[2000:2199], 5: LONG[2000:2199], 6: "é" * 120, 7: ""}
