@@ -159,6 +159,13 @@ def test_main_text_of_a_broken_page():
     assert html_text.main_texts([page, "", "<script>x</script>"], html_text.fit_extractor()) == ["A & B\n\nFirst line goes on.\n\nSecond, with more words in it.", "", ""]
 
 
+def test_main_text_goes_on_after_custom_elements_and_icons():
+    model = html_text.fit_extractor()
+    for icon in ("<svg-icon></svg-icon>", "<svg/>", '<svg viewBox="0 0 1 1" />', "<svg><path/></svg>", "<button-group></button-group>", "<title-bar></title-bar>"):
+        page = f"<html><body><article><h1>Title</h1><p>The first part of the article.</p>{icon}<p>The second part of the article.</p></article></body></html>"
+        assert html_text.main_texts([page], model) == ["Title\n\nThe first part of the article.\n\nThe second part of the article."]
+
+
 def test_widths_have_least_padding():
     longest, rows = np.array([1.0, 2, 5, 9, 10]), np.array([5.0, 1, 7, 2, 3])
     assert packing.optimal_widths(longest, rows, 2) == [5, 10]
