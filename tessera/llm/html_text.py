@@ -33,6 +33,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_BEFORE_BODY = frozenset("html head body base link meta".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
                     "strong sub sup time tt u var wbr input".split())
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
@@ -67,10 +68,12 @@ def parse(page: str) -> list[Node]:
     """Block elements of a page in document order; each holds its own runs of text with their place in the page.
 
     Scripts, styles, titles, buttons and the like are skipped.  Unclosed elements end where browsers end them.
+    As in browsers all content lies in one body, also without a body tag or after its end.
     """
     nodes = [Node("html", -1, 0, False, False)]
     open_tags: list[tuple[str, int]] = [("html", 0)]
     run: list[str] = []
+    page = page.removeprefix("\ufeff")
     links = order = at = 0
 
     def end_block() -> None:
@@ -83,6 +86,12 @@ def parse(page: str) -> list[Node]:
             node.blocks.append((order, text))
             node.chars += len(text)
 
+    def open_body() -> None:
+        if len(nodes) == 1:
+            nodes.append(Node("body", 0, 1, False, False))
+            nodes[0].children.append(1)
+            open_tags.append(("body", 1))
+
     def close(i: int) -> None:
         nonlocal links
         links -= sum(t == "a" for t, _ in open_tags[i:])
@@ -91,6 +100,8 @@ def parse(page: str) -> list[Node]:
     for m in _TOKEN.finditer(page):
         if m.start() > at:
             run.append(page[at : m.start()])
+            if len(nodes) == 1 and not run[-1].isspace():
+                open_body()
             if links:
                 nodes[open_tags[-1][1]].linked += m.start() - at
         at = m.end()
@@ -102,6 +113,8 @@ def parse(page: str) -> list[Node]:
         if m[2]:
             if tag not in _INLINE:
                 end_block()
+            if tag == "body":
+                continue
             for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == tag:
                     close(i)
@@ -109,6 +122,9 @@ def parse(page: str) -> list[Node]:
                 if tag in _INLINE and open_tags[i][0] not in _INLINE:
                     break
             continue
+        if tag not in _BEFORE_BODY:
+            open_body()
+            node = open_tags[-1][1]
         nodes[node].tags += 1
         if tag == "br":
             run.append(" ")
@@ -127,13 +143,20 @@ def parse(page: str) -> list[Node]:
                 break
         if tag in _VOID or tag in ("html", "head"):
             continue
-        node = open_tags[-1][1]
         names = {n for a in _ATTRIBUTE.findall(m[4]) for n in _NAME.findall("".join(a).lower())} if m[4] else set()
+        if tag == "body":
+            open_body()
+            nodes[1].good |= bool(names & _GOOD)
+            nodes[1].bad |= bool(names & _BAD)
+            continue
+        node = open_tags[-1][1]
         nodes.append(Node(tag, node, nodes[node].depth + 1, bool(names & _GOOD), bool(names & _BAD), "data-main" in m[4]))
         nodes[node].children.append(len(nodes) - 1)
         open_tags.append((tag, len(nodes) - 1))
     tail = page[at:]
     run.append(tail[: tail.index("<")] if re.search(r"<[a-zA-Z/!]", tail) else tail)
+    if run[-1].strip():
+        open_body()
     end_block()
     return nodes
 

@@ -166,6 +166,13 @@ def test_main_text_goes_on_after_custom_elements_and_icons():
         assert html_text.main_texts([page], model) == ["Title\n\nThe first part of the article.\n\nThe second part of the article."]
 
 
+def test_main_text_outside_a_body_tag():
+    pages = ["One line of text.<br>Another line.", "Only text, 1 < 2.", "\ufeff<html><head><meta charset=utf-8></head>No body tag<br>here.</html>",
+             "<body><article><p>Inside the body there is text.</p></article></body>After its end.</html>"]
+    assert html_text.main_texts(pages, html_text.fit_extractor()) == [
+        "One line of text. Another line.", "Only text, 1 < 2.", "No body tag here.", "Inside the body there is text.\n\nAfter its end."]
+
+
 def test_widths_have_least_padding():
     longest, rows = np.array([1.0, 2, 5, 9, 10]), np.array([5.0, 1, 7, 2, 3])
     assert packing.optimal_widths(longest, rows, 2) == [5, 10]
