@@ -38,8 +38,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every remaining document with its length, padded width and batch."""
-    return packing.pack(docs)
+    """Every remaining document with its number of tokens, padded width and batch."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

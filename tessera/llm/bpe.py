@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -53,6 +54,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class _Lengths(dict):
+    """Number of tokens of any piece of text; pieces are remembered, but for very long ones."""
+
+    def __init__(self, transducer: Transducer) -> None:
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> int:
+        data = piece.encode()
+        if len(data) > self.transducer.window:
+            return sum(1 for _ in self.transducer._stream(data))
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[piece] = len(self.transducer._merge(data))
+        return found
+
+
 class Transducer:
     """Encoder and decoder for one vocabulary file (JSON with ``model.vocab``, ``model.merges`` and ``added_tokens``)."""
 
@@ -76,6 +93,7 @@ class Transducer:
         self.lookahead = self._lookahead()
         self.window = 4 * self.lookahead + 2 * max(map(len, self.bytes.values()))
         self.known: dict[str, tuple[int, ...]] = {}
+        self.lengths = _Lengths(self)
 
     def _lookahead(self) -> int:
         """Bytes to the right of a token that can decide whether it stays as it is.
@@ -141,6 +159,12 @@ class Transducer:
                 ids += found
         return ids
 
+    def count(self, text: str) -> int:
+        """Number of tokens that ``encode`` gives."""
+        if self.split_special and any(s in text for s in self.special):
+            return sum(1 if part in self.special else self.count(part) for part in self.split_special.split(text))
+        return sum(map(self.lengths.__getitem__, _pieces(text)))
+
     def decode(self, ids: Iterable[int]) -> str:
         """Text of the tokens.  The state between tokens is at most the three bytes of an unfinished
         character; bytes that form no character become U+FFFD."""
@@ -150,6 +174,11 @@ class Transducer:
         return "".join(out) + state.decode(b"", True)
 
 
+def default_vocabulary() -> str:
+    """The file byte_bpe_50k.json in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def read_vocabulary(path: str) -> str:
     """The vocabulary file's text; its size is that of the vocabulary, whatever the corpus."""
     with open(path, encoding="utf-8") as f:
@@ -187,6 +216,20 @@ def encode_texts(documents: DataFrame, path: str, key: str = "doc_id", text: str
     return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
+def count_tokens(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``text_hash`` for every row; null and empty texts have no tokens."""
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        t = _transducer(vocabulary.value)
+        for b in slices(batches):
+            count = [t.count(x or "") for x in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(count, pa.int64()), b.column(2)], ["doc_id", "n_tokens", "text_hash"])
+
+    rows, kind = _rows(documents, key, text)
+    return rows.withColumn("text_hash", F.xxhash64("value")).mapInArrow(run, f"doc_id {kind}, n_tokens long, text_hash long")
+
+
 def decode_tokens(encoded: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``doc_id`` and ``text`` of token arrays (empty for null or no tokens)."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(path))

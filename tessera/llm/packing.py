@@ -11,6 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm import bpe
+from tessera.llm.stores import saved
+
 #: Lengths below this have a histogram cell each; above, a cell spans 1/64 of a power of two, so the
 #: histogram stays under 64 cells for each doubling of the longest text.
 EXACT_BELOW = 128
@@ -18,7 +21,7 @@ EXACT_BELOW = 128
 GROUP_ROWS = 50_000
 
 
-def token_count(text: Column) -> Column:
+def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; 0 for null and empty texts."""
     return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
 
@@ -58,7 +61,7 @@ def pack(documents: DataFrame, budget: int = 65_536, buckets: int = 16, key: str
     gets a batch of its own.  ``length`` defaults to the number of words; null and empty texts have
     length 0 and fill up batches of the narrowest bucket.  Rows with equal keys are kept apart.
     """
-    rows = documents.select(F.col(key).alias("doc_id"), (token_count(F.col(text)) if length is None else length).alias("n_tokens"),
+    rows = documents.select(F.col(key).alias("doc_id"), (word_count(F.col(text)) if length is None else length).alias("n_tokens"),
                             F.xxhash64(F.col(text)).alias("_tie"))
     cells = rows.groupBy(cell_of(F.col("n_tokens")).alias("cell")) \
         .agg(F.max("n_tokens").alias("longest"), F.count(F.lit(1)).alias("rows")).orderBy("cell").collect()
@@ -74,3 +77,13 @@ def pack(documents: DataFrame, budget: int = 65_536, buckets: int = 16, key: str
     room = F.greatest(F.floor(F.lit(budget) / F.greatest("width", F.lit(1))), F.lit(1))
     return dealt.select("doc_id", "n_tokens", "width",
                         F.concat_ws("-", "width", "_part", F.floor(place / room).cast("long")).alias("batch_id"))
+
+
+def pack_tokens(documents: DataFrame, vocabulary: str | None = None, budget: int = 65_536, buckets: int = 16, key: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """``pack`` with the number of tokens under a vocabulary file as length.
+
+    The counts are written first, as the widths and the batches both need them.
+    """
+    counted = saved(bpe.count_tokens(documents, vocabulary or bpe.default_vocabulary(), key, text), "token-counts")
+    return pack(counted, budget, buckets, text="text_hash", length=F.col("n_tokens"))

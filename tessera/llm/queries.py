@@ -5,8 +5,6 @@ Each function takes the session and the folder of the tables and returns a DataF
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of every document's tokens and of the text decoded from them.  ``vocabulary`` is
     a vocabulary file; it defaults to byte_bpe_50k.json in the folder named by TOKENIZER_DIR."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary or bpe.default_vocabulary()
     return bpe.audit_round_trip(read_table(spark, folder, "documents"), path)
 
 
@@ -59,8 +57,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document assigned to a training batch of texts of like length."""
-    return packing.pack(read_table(spark, folder, "documents"))
+    """Every document assigned to a training batch of texts with like numbers of tokens."""
+    return packing.pack_tokens(read_table(spark, folder, "documents"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,7 +126,7 @@ def test_tokens_equal_the_library():
         + ["".join(chr(rng.choice([32, 10, rng.randrange(1, 591), rng.randrange(1, 0xD7FF)])) for _ in range(200)) for _ in range(50)]
     for t in texts:
         ids = theirs.encode(t, add_special_tokens=False).ids
-        assert ours.encode(t) == ids and ours.decode(ids) == t
+        assert ours.encode(t) == ids and ours.decode(ids) == t and ours.count(t) == len(ids)
 
 
 def test_top_k_equals_brute_force():
@@ -186,6 +186,19 @@ def test_batches_keep_to_the_budget(odd_rows, no_rows):
     assert full.count() == 0
 
 
+def test_batches_are_filled_by_tokens(spark):
+    texts = ["一二三四五六七八九十" * 30, "0123456789abcdef" * 40, "a few words", "", None] * 6
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoder = bpe.Transducer(bpe.read_vocabulary(bpe.default_vocabulary()))
+    got = packing.pack_tokens(rows, budget=1500, buckets=3).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(encoder.encode(t or "")) for i, t in enumerate(texts)}
+    batches = {}
+    for r in got:
+        assert r["n_tokens"] <= r["width"]
+        batches.setdefault(r["batch_id"], []).append(r["width"])
+    assert all(len(w) == 1 or sum(w) <= 1500 for w in batches.values())
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows, no_rows):
     labels = spark.createDataFrame([(1, 1, 0), (5, 0, 1), (5, 0, 1)], "doc_id long, quality int, toxic int")
     good = quality.fit_quality(odd_rows.join(labels, "doc_id"))
