@@ -33,15 +33,15 @@ COST = {"alike": 1.0, "skip": 0.5, "repeat": 3.0, "other": 7.0}
 BEGINNINGS = (4, 5, 6)
 
 _MARKS = re.escape("".join(c for c in LOOKS_LIKE if not c.isdigit()))
-#: A reading that begins with letters or look-alikes begins with the first of them, so none is tried in their middle.
+_ALIKE, _ONE = f"[0-9{_MARKS}]", rf"(?:[^\W_]|[{_MARKS}])"
 _SUSPICIOUS = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_][ \t\r\n.\-_*]{{1,2}}){{2,}}[^\W\d_](?![^\W_])"        # single letters with separators
-    rf"|(?<![^\W\d_])(?<![0-9{_MARKS}])[0-9{_MARKS}]*[^\W\d_]+[0-9{_MARKS}]+(?:[^\W\d_]+[0-9{_MARKS}]*)+"  # look-alikes between letters
-    rf"|(?<!\w)[0-9{_MARKS}]+[^\W\d_]{{2,}}"                                    # or in front of them
-    rf"|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                        # three equal letters in a row
+    rf"(?<![^\W_])(?:{_ONE}[ \t\r\n.\-_*]{{1,2}}){{2,}}{_ONE}(?![^\W_])"                             # single characters with separators
+    rf"|(?<![^\W_])(?<![{_MARKS}])(?:[^\W\d_]++{_ALIKE}|{_ALIKE}++[^\W\d_]){_ONE}*+"                # letters and look-alikes
+    rf"|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                           # three equal letters in a row
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
+_ALL_ALIKE = "0123456789" + "".join(LOOKS_LIKE)
 _IS_LETTER, _IS_ALIKE = np.zeros(256, bool), np.zeros(256, bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _IS_ALIKE[[*range(48, 58), *(ord(c) for c in LOOKS_LIKE)]] = True
@@ -50,19 +50,22 @@ _IS_ALIKE[[*range(48, 58), *(ord(c) for c in LOOKS_LIKE)]] = True
 def suspicious(column: pa.Array) -> np.ndarray:
     """Which texts may hold a disguised word; the others need no restoring.
 
-    Signs are a look-alike in front of a letter, three equal ASCII letters in a row, or single letters close together.
+    Signs are a look-alike beside a letter, three equal ASCII letters in a row, or a single letter close to another
+    single character.
     """
     data, at = buffers(column)
     if len(data) < 3:
         return np.ones(len(column), bool)
-    letter = _IS_LETTER[data]
+    letter, alike = _IS_LETTER[data], _IS_ALIKE[data]
     found = np.zeros(len(data), bool)
-    found[:-1] = _IS_ALIKE[data[:-1]] & letter[1:]
+    found[:-1] = alike[:-1] & letter[1:] | letter[:-1] & alike[1:]
     found[:-2] |= (data[:-2] | 32 == data[1:-1] | 32) & (data[1:-1] | 32 == data[2:] | 32) & letter[:-2] & (data[:-2] < 128)
-    around = np.concatenate([[False], letter, [False]])
-    alone = np.concatenate([letter & ~around[:-2] & ~around[2:], np.zeros(3, bool)])
-    next_alone = alone[2:-1] | alone[3:]  # one or two separators on
-    found |= alone[:-3] & next_alone
+    around = np.concatenate([[False], letter | alike, [False]])
+    alone = np.concatenate([around[1:-1] & ~around[:-2] & ~around[2:], np.zeros(3, bool)])
+    lone_letter = alone & np.concatenate([letter, np.zeros(3, bool)])
+    for step in (2, 3):  # one or two separators on
+        after = slice(step, step + len(data))
+        found |= lone_letter[:-3] & alone[after] | alone[:-3] & lone_letter[after]
     return np.bincount(np.repeat(np.arange(len(column)), np.diff(at)), found, len(column)) > 0
 
 
@@ -111,12 +114,44 @@ class CharacterModel:
             paths = reached
         return min((cost + float(self.cost[a, b, 0]), out) for (a, b), (cost, out) in paths.items())[1]
 
+    def readings(self, stretch: str) -> tuple[str, str]:
+        """The reading of a stretch in its text, and other possible ones.
+
+        Exclamation marks at the end are taken for punctuation first and for letters second, other look-alikes
+        there for letters first.  The stretch as written is among the others, as it may hold a plain word.
+        Numbers stay as they are.
+        """
+        if not any(map(str.isalpha, stretch)):
+            return stretch, ""
+        word = stretch.rstrip("!")
+        others = [stretch]
+        if word != stretch:
+            others.append(self.restore(stretch))
+        if (bare := word.rstrip(_ALL_ALIKE)) != word and not bare.isalpha():
+            others.append(self.restore(bare))
+        return self.restore(word) + stretch[len(word) :], " ".join(others)
+
     def restore_text(self, text: str) -> str:
-        return _SUSPICIOUS.sub(lambda m: self.restore(m[0]), text)
+        """The text with its suspicious stretches restored."""
+        return _SUSPICIOUS.sub(lambda m: self.readings(m[0])[0], text)
 
     def restore_all(self, column: pa.Array) -> list[str]:
-        """Every text with its suspicious stretches restored; nulls as empty texts."""
-        return [self.restore_text(t) if t and s else t or "" for t, s in zip(column.to_pylist(), suspicious(column))]
+        """Every text with its suspicious stretches restored, followed by their other readings; nulls as empty texts."""
+        known: dict[str, tuple[str, str]] = {}
+
+        def restored(text: str) -> str:
+            others: list[str] = []
+
+            def replace(m: re.Match[str]) -> str:
+                if m[0] not in known:
+                    known[m[0]] = self.readings(m[0])
+                first, more = known[m[0]]
+                others.append(more)
+                return first
+
+            return "\n".join([_SUSPICIOUS.sub(replace, text), *others])
+
+        return [restored(t) if t and s else t or "" for t, s in zip(column.to_pylist(), suspicious(column))]
 
 
 def fit_characters(documents: DataFrame, text: str = "text") -> CharacterModel:

@@ -153,6 +153,21 @@ def test_disguised_words_are_restored(spark):
         assert toxicity.suspicious(pa.array([f"so {told} x"]))[0] and model.restore(told) == meant
 
 
+def test_disguises_reach_the_scores(spark):
+    # made-up sentences with disguised words
+    clean = ["the idiot said a stupid thing", "an idiot and a loser", "what a stupid loser that is"] * 20
+    model = toxicity.fit_characters(spark.createDataFrame([(t,) for t in clean], "text string"))
+    words = toxicity.ToxicWords({"idiot": 0.9, "loser": 0.9}, 0.01)
+    for told, meant in {"idio7": "idiot", "1d107": "idiot", "1053r": "loser", "i d 1 0 t": "idiot", "1 0 5 3 r": "loser", "1d107!": "idiot!", "idiot!": "idiot!"}.items():
+        assert model.restore_text(f"such {told} there") == f"such {meant} there"
+        for text in (f"such {told} there", told):
+            assert words.scores(model.restore_all(pa.array([text])))[0] > 0.8
+    for plain in ("idiot99", "99idiot", "1d10t99"):
+        assert words.scores(model.restore_all(pa.array([plain])))[0] > 0.8
+    for number in ("in 1053 and 10537", "1 0 5 3"):
+        assert model.restore_text(number) == number and words.scores(model.restore_all(pa.array([number])))[0] < 0.1
+
+
 def test_main_text_of_a_broken_page():
     page = ('<html><body><nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p><b>First\n line<br>goes on.<p>Second, with more words in it.</p></article>'
             '<div class="comments"><p>Nice post!</p></div><footer>&copy; me</footer>')
