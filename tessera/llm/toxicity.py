@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
-from collections import Counter
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
@@ -21,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.ngram_join import all_shingles
 from tessera.llm.sketches import BITS, count_hashes
-from tessera.llm.texts import buffers, slices
+from tessera.llm.stores import saved
+from tessera.llm.texts import buffers, powers, slices
 
 #: Letters that other characters look like.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -31,6 +31,9 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 COST = {"alike": 1.0, "skip": 0.5, "repeat": 3.0, "other": 7.0}
 
 BEGINNINGS = (4, 5, 6)
+#: Labelled texts are near copies if this share of their BANDS * BAND minima agrees; only those that agree in a
+#: whole band are compared.
+COPY, BANDS, BAND = 0.7, 15, 4
 
 _MARKS = re.escape("".join(c for c in LOOKS_LIKE if not c.isdigit()))
 _ALIKE, _ONE = f"[0-9{_MARKS}]", rf"(?:[^\W_]|[{_MARKS}])"
@@ -178,17 +181,46 @@ class _Known(dict):
         return found
 
 
-def _signs(text: str, known: _Known) -> dict[str, set[int]]:
-    """Words of three or more letters and the beginnings of longer ones, as far as they are known, each with hashes
-    of the words before it."""
-    signs: dict[str, set[int]] = {}
-    words = _WORD.findall(text.lower())
-    for i, found in enumerate(map(known.__getitem__, words)):
-        if found:
-            mark = zlib.crc32(words[i - 1].encode() if i else b"")
-            for sign in found:
-                signs.setdefault(sign, set()).add(mark)
-    return signs
+def _signs(text: str, known: _Known) -> set[str]:
+    """Words of three or more letters and the beginnings of longer ones, as far as they are known."""
+    return {sign for word in set(_WORD.findall(text.lower())) for sign in known[word]}
+
+
+def _minima(column: pa.Array) -> np.ndarray:
+    """Per text the least values of its word shingles under several hashes; two texts agree in about as many as
+    their shingles are alike."""
+    of, h = all_shingles(column, 3)
+    least = np.zeros((len(column), BANDS * BAND), np.uint32)
+    some, start = np.unique(of, return_index=True)
+    if len(some):
+        for k, factor in enumerate(powers(BANDS * BAND + 1)[1:]):
+            least[some, k] = np.minimum.reduceat(h * factor, start) >> np.uint64(32)
+    return least
+
+
+def _groups(minima: dict[int, bytes]) -> dict[int, int]:
+    """For every text hash that of one text of its group; near copies, and their near copies, form a group."""
+    group: dict[int, int] = {}
+
+    def root(text: int) -> int:
+        while group[text] != text:
+            group[text] = text = group[group[text]]
+        return text
+
+    firsts: dict[tuple[int, bytes], list[int]] = {}
+    for text in sorted(minima):
+        own = np.frombuffer(minima[text], np.uint32)
+        bands = [(k, own[k * BAND : (k + 1) * BAND].tobytes()) for k in range(BANDS)]
+        met = sorted({f for band in bands for f in firsts.get(band, ())})
+        alike = (np.frombuffer(b"".join(minima[f] for f in met), np.uint32).reshape(len(met), -1) == own).mean(1) if met else np.zeros(0)
+        group[text] = text
+        copies = np.flatnonzero(alike >= COPY).tolist()
+        for k in copies:
+            group[root(met[k])] = root(text)
+        if not copies:
+            for band in bands:
+                firsts.setdefault(band, []).append(text)
+    return {text: root(text) for text in group}
 
 
 @dataclass(frozen=True)
@@ -224,32 +256,33 @@ def _chance(hits: int, total: int, rate: float) -> float:
 def fit_toxic_words(labelled: DataFrame, model: CharacterModel, text: str = "text", label: str = "toxic") -> ToxicWords:
     """Learn from labelled texts which words mark toxic ones.
 
-    A word or beginning counts once for each text that has it, but not more often than it has different words
-    in front of it: the words of a toxic text that was copied a thousand times prove no more than one text.
-    It is listed if nearly all it counts for is toxic and chance would hardly put any word on the list.  Rows
-    without a label take no part; without rows of both labels the list is empty.
+    A word or beginning counts once for each text that has it; near copies count as one text, so a toxic text
+    that was copied a thousand times proves no more than one.  It is listed if nearly all it counts for is toxic
+    and chance would hardly put any word on the list.  Rows without a label take no part; without rows of both
+    labels the list is empty.  The driver holds a sketch of each labelled text, so ``labelled`` should be a sample.
     """
-    data = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    data = saved(labelled.where(F.col(label).isNotNull())
+                 .select(F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("hash"), F.col(label).cast("int").alias("label")), "labelled")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, 0):
+            yield pa.RecordBatch.from_arrays([b.column(1), pa.array([m.tobytes() for m in _minima(b.column(0))], pa.binary())], ["hash", "minima"])
+
+    sketches = data.select("text", "hash").mapInArrow(sketch, "hash long, minima binary")
+    groups = labelled.sparkSession.sparkContext.broadcast(_groups({r["hash"]: bytes(r["minima"]) for r in sketches.collect()}))
 
     def counted(rows: DataFrame, known: frozenset[str] | None) -> dict[str, int]:
-        """Count of each sign (of ``known`` ones only, if given), and under "" the number of texts."""
+        """Count of each sign (of ``known`` ones only, if given), and under "" that of all texts."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: Counter[tuple[str, int]] = Counter()
+            signs, seen = _Known(known), set()
             for b in slices(batches, 0):
-                signs = _Known(known)
-                for i, t in enumerate(model.restore_all(b.column(0))):
-                    seen["", i] += 1
-                    for sign, (first, *rest) in _signs(t, signs).items():
-                        seen[sign, first] += 1
-                        for mark in rest:
-                            seen[sign, mark] += 0
-            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in seen], pa.string()), pa.array([m for _, m in seen], pa.int64()),
-                                              pa.array(list(seen.values()), pa.int64())], ["sign", "mark", "n"])
-
-        found = rows.select("text").mapInArrow(run, "sign string, mark long, n long").groupBy("sign") \
-            .agg(F.sum("n").alias("texts"), F.count_distinct("mark").alias("marks")) \
-            .select("sign", F.when(F.col("sign") == "", F.col("texts")).otherwise(F.least("texts", "marks")).alias("n"))
-        return {r["sign"]: r["n"] for r in found.where(F.col("n") >= (3 if known is None else 1)).collect()}
+                for t, h in zip(model.restore_all(b.column(0)), b.column(1).to_pylist()):
+                    group = groups.value[h]
+                    seen.update((sign, group) for sign in ("", *_signs(t, signs)))
+            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in seen], pa.string()), pa.array([g for _, g in seen], pa.int64())], ["sign", "group"])
+
+        found = rows.select("text", "hash").mapInArrow(run, "sign string, group long").groupBy("sign").agg(F.count_distinct("group").alias("n"))
+        return {r["sign"]: r["n"] for r in found.where(F.col("n") >= F.when(F.col("sign") == "", 1).otherwise(3 if known is None else 1)).collect()}
 
     toxic = counted(data.where("label = 1"), None)
     clean = counted(data.where("label = 0"), frozenset(toxic))

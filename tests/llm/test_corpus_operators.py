@@ -168,6 +168,19 @@ def test_disguises_reach_the_scores(spark):
         assert model.restore_text(number) == number and words.scores(model.restore_all(pa.array([number])))[0] < 0.1
 
 
+def test_toxic_words_count_by_text_but_not_by_copy(spark):
+    # made-up sentences, some with the label toxic
+    def some(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+
+    copied = some(60).split()
+    toxic = [f"{some(12)} harm yourself {some(12)}" for _ in range(60)] + [" ".join(["copied", *copied[:k], some(1), *copied[k:]]) for k in range(60)]
+    rows = [(t, 1) for t in toxic] + [(some(25), 0) for _ in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    share = toxicity.fit_toxic_words(labelled, toxicity.fit_characters(labelled)).share
+    assert "yourself" in share and "harm" in share and "copied" not in share
+
+
 def test_main_text_of_a_broken_page():
     page = ('<html><body><nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p><b>First\n line<br>goes on.<p>Second, with more words in it.</p></article>'
             '<div class="comments"><p>Nice post!</p></div><footer>&copy; me</footer>')
