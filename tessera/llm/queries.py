@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, cover_tree, fingerprints, html_text, language, ngram_join, packing, quality, repeats, samples, toxicity
+from tessera.llm import (bpe, cover_tree, fingerprints, html_text, language, matching_bpe, ngram_join, packing, quality, repeats, samples,
+                         token_alignment, toxicity)
 from tessera.sources.tables import read_table
 
 #: Scores from which a document counts as toxic or as of good quality.
@@ -82,3 +83,15 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors of highest inner product for every fiftieth vector."""
     return cover_tree.top_k(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: tuple[str, str] | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.  ``vocabularies`` are their files; they default to
+    byte_bpe_50k.json and piece_bpe_32k.model in the folder named by TOKENIZER_DIR."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), *vocabularies or token_alignment.default_vocabularies())
+
+
+def matched_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's tokens and of the bytes decoded from them.  ``ranks`` is a file of
+    ranked tokens; it defaults to byte_bpe_multi_50k.tiktoken in the folder named by TOKENIZER_DIR."""
+    return matching_bpe.audit_round_trip(read_table(spark, folder, "documents"), ranks or matching_bpe.default_ranks())
