@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, cover_tree, fingerprints, html_text, language, matching_bpe, ngram_join, packing, quality, repeats, samples,
+from tessera.llm import (bpe, cover_tree, fingerprints, html_text, language, matching_bpe, ngram_join, packing, phrases, quality, repeats, samples,
                          token_alignment, toxicity)
 from tessera.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def matched_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -
     """Token counts and digests of every document's tokens and of the bytes decoded from them.  ``ranks`` is a file of
     ranked tokens; it defaults to byte_bpe_multi_50k.tiktoken in the folder named by TOKENIZER_DIR."""
     return matching_bpe.audit_round_trip(read_table(spark, folder, "documents"), ranks or matching_bpe.default_ranks())
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
