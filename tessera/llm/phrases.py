@@ -120,10 +120,9 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield from (keys for _, _, keys in words.grams(seeds))
 
 
-def _filter(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits that are set for every n-gram that occurs ``least`` times, and for few others."""
-    spark = texts.sparkSession
-    bits = (max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
+def _filter(texts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """Bits that are set for every n-gram that occurs ``least`` times, and for few others.  The upper ``bits`` of a hash
+    are the n-gram's part."""
     parts, shift = 1 << bits, np.uint64(64 - bits)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,23 +193,27 @@ def count_phrases(documents: DataFrame, least: int = 100, text: str = "text", gr
     spark = documents.sparkSession
     lang = F.coalesce(F.col(group), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.col(text).alias("text"), F.xxhash64(lang).alias("seed"))
-    marks = spark.sparkContext.broadcast(_filter(texts, least))
+    bits = (max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
+    marks = spark.sparkContext.broadcast(_filter(texts, least, bits))
+    kinds = {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int, tuple[str, str]] = {}
         counts: dict[int, int] = {}
-        words_of: dict[str, int] = {}
 
         def totals() -> pa.RecordBatch:
-            rows = [(*names[k], n) for k, n in counts.items()] + [(x, "", n) for x, n in words_of.items()]
-            for held in (names, counts, words_of):
-                held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"])
+            keys = sorted(counts)
+            starts = np.flatnonzero(np.diff(part := np.array(keys, np.uint64) >> np.uint64(64 - bits), prepend=~part[:1]))
+            columns = zip(*((*names[k], counts[k]) for k in keys))
+            lists = [pa.ListArray.from_arrays([*starts.tolist(), len(keys)], pa.array(x, t)) for x, t in zip(columns, kinds.values())]
+            names.clear()
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(part[starts].astype(np.int32)), *lists], ["part", *kinds])
 
         for b in slices(batches):
             words, seeds, langs = Words(b.column(1)), b.column(2).to_numpy().view(np.uint64), b.column(0).to_pylist()
-            for x, n in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist()):
-                words_of[x] = words_of.get(x, 0) + n
+            for k, x, n in zip(mix(seeds).tolist(), langs, np.bincount(words.text, minlength=len(langs)).tolist()):
+                counts[k], names[k] = counts.get(k, 0) + n, (x, "")
             for n, at, keys in words.grams(seeds):
                 cells = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 hits = np.flatnonzero(marks.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1)
@@ -222,11 +225,20 @@ def count_phrases(documents: DataFrame, least: int = 100, text: str = "text", gr
                         counts[k], names[k] = m, (langs[words.text[i]], words.phrase(i, n))
             if len(counts) > HELD:
                 yield totals()
-        if words_of:
+        if counts:
             yield totals()
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of one part or several, whole parts each."""
+        counts: dict[tuple[str, str], int] = {}
+        for b in batches:
+            for lang, phrase, n in zip(*(c.flatten().to_pylist() for c in b.columns[1:])):
+                counts[lang, phrase] = counts.get((lang, phrase), 0) + n
+        if kept := [(*k, n) for k, n in counts.items() if n >= least or not k[1]]:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*kept), kinds.values())], list(kinds))
+
+    return texts.mapInArrow(count, "part int, lang array<string>, phrase array<string>, n array<long>") \
+        .repartitionById(1 << bits, "part").mapInArrow(add, "lang string, phrase string, n long")
 
 
 def score_phrases(counts: DataFrame, most: int = 2000) -> DataFrame:
