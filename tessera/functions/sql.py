@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # name -> (parameters, return type, body); bodies mirror tessera.functions.columns and .times
 SQL_FUNCTIONS = {
-    "parse_log_time": ("t STRING", "TIMESTAMP", "try_to_timestamp(t, 'dd/MMM/yyyy:HH:mm:ss Z')"),
+    "parse_log_time": ("t STRING", "TIMESTAMP", "CASE WHEN t RLIKE '^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$' "
+                       "THEN try_to_timestamp(t, 'dd/MMM/yyyy:HH:mm:ss Z') END"),
     "lenient_double": ("s STRING", "DOUBLE",
                        "CASE WHEN trim(s) RLIKE '^[+-]?([0-9]+\\\\.?[0-9]*|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$' "
                        "THEN try_cast(trim(s) AS DOUBLE) END"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -87,3 +87,28 @@ def merge(history: DataFrame, snapshot: DataFrame, as_of: dt.date | str = "2024-
         .otherwise(F.array(unchanged))
     )
     return c.select(F.inline(versions))
+
+
+def month_end_counts(history: DataFrame) -> DataFrame:
+    """Different ids with each attribute value at every month end from the first start date to the last one.
+
+    Versions marked deleted don't count, and an id whose versions overlap counts once.  Every version becomes the run of
+    months that earlier versions of the same id and value leave uncovered; the runs' starts and ends are summed by
+    month and added up in order, so no version is copied to its months.
+    """
+    def month(date: str) -> Column:
+        return F.year(date) * 12 + F.month(date) - 1
+
+    span = history.agg(F.max(month("start_date")).alias("last"))
+    full = F.when(F.col("end_date") == F.last_day("end_date"), month("end_date")).otherwise(month("end_date") - 1)
+    runs = history.where(~F.coalesce("is_deleted", F.lit(False))).join(F.broadcast(span)) \
+        .select("id", "attr", month("start_date").alias("first"), F.least(full, "last").alias("until")).where("first <= until")
+    earlier = Window.partitionBy("id", "attr").orderBy("first", "until").rowsBetween(Window.unboundedPreceding, -1)
+    new = runs.withColumn("first", F.greatest("first", F.max("until").over(earlier) + 1)).where("first <= until")
+    steps = new.select("attr", F.inline(F.array(F.struct(F.col("first").alias("month"), F.lit(1).alias("step")),
+                                                F.struct((F.col("until") + 1).alias("month"), F.lit(-1).alias("step"))))) \
+        .groupBy("attr", "month").agg(F.sum("step").alias("step"))
+    by_month = Window.partitionBy("attr").orderBy("month")
+    return steps.select("attr", "month", F.sum("step").over(by_month).alias("n_ids"), F.lead("month").over(by_month).alias("next")) \
+        .where("n_ids > 0").select("attr", "n_ids", F.explode(F.sequence("month", F.col("next") - 1)).alias("month")) \
+        .select(F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))).alias("month_end"), "attr", "n_ids")

@@ -8,7 +8,7 @@ third of all rows costs one partial-aggregate row per task, not one hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_from_filename, lenient_double
@@ -72,6 +72,17 @@ def series_enrich(valid: DataFrame) -> DataFrame:
         "sc_code", "trade_date", "close", "median_close", "low_close", "high_close", "latest_close")
 
 
+def daily_changes(valid: DataFrame, days: int = 20) -> DataFrame:
+    """Per symbol and date the greatest close, the close before it, the change in percent and the mean of the last
+    ``days`` closes.  A symbol's rows are one for each trading day, so its window stays small."""
+    closes = valid.groupBy("sc_code", "trade_date").agg(F.max("close_value").alias("close"))
+    by_date = Window.partitionBy("sc_code").orderBy("trade_date")
+    previous = F.col("prev_close")
+    return closes.withColumn("prev_close", F.lag("close").over(by_date)).select(
+        "sc_code", "trade_date", "close", "prev_close", F.when(previous != 0, 100 * (F.col("close") - previous) / previous).alias("change_pct"),
+        F.avg("close").over(by_date.rowsBetween(1 - days, 0)).alias(f"avg_{days}"))
+
+
 def quotes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "quote_rows")
 
@@ -111,6 +122,11 @@ def price_last_close(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's day-to-day changes and 20-day moving average; days without a valid close are passed over."""
+    return daily_changes(readable_quotes(quotes(spark, folder)))
+
+
 def price_file_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered file with the trade date read from its name and its row count."""
     return (
@@ -178,6 +194,15 @@ SELECT sc_code, max(trade_date) AS last_date,
 FROM v GROUP BY sc_code
 """
 
+PRICE_DAILY_CHANGES_SQL = _VALID_QUOTES_SQL + """
+, c AS (SELECT sc_code, trade_date, max(close_value) AS close FROM v GROUP BY ALL),
+p AS (SELECT *, (SELECT arg_max(b.close, b.trade_date) FROM c b WHERE b.sc_code = a.sc_code AND b.trade_date < a.trade_date) AS prev_close,
+        (SELECT avg(x) FROM (SELECT b.close AS x FROM c b WHERE b.sc_code = a.sc_code AND b.trade_date <= a.trade_date
+                             ORDER BY b.trade_date DESC LIMIT 20)) AS avg_20
+      FROM c a)
+SELECT sc_code, trade_date, close, prev_close, CASE WHEN prev_close <> 0 THEN 100 * (close - prev_close) / prev_close END AS change_pct, avg_20 FROM p
+"""
+
 _FILE_DATE_SQL = r"""try_strptime('20' || substr(regexp_extract(source_file, '([0-9]{6})\.CSV$', 1), 5, 2)
      || substr(regexp_extract(source_file, '([0-9]{6})\.CSV$', 1), 3, 2)
      || substr(regexp_extract(source_file, '([0-9]{6})\.CSV$', 1), 1, 2), '%Y%m%d')::DATE"""
