@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,19 +126,25 @@ def patient_feature_prep(spark: SparkSession, folder: str) -> DataFrame:
     return PatientPrep().fit(p).transform(p)
 
 
-def forest_report(prepared: DataFrame, seed: int = 7) -> DataFrame:
-    feats = MEASURES + [f"gender_{g}" for g in GENDERS]
+FOREST_FEATURES = MEASURES + [f"gender_{g}" for g in GENDERS]
+
+
+def fit_forest(prepared: DataFrame, seed: int = 7) -> PipelineModel:
+    """The diabetes classifier, fitted on the train rows of prepared patients."""
     # node-id caching and a larger statistics budget let each pass over the rows grow more nodes
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=110, maxDepth=13,
                                 impurity="gini", featureSubsetStrategy="0.7", subsamplingRate=0.8, seed=seed,
                                 maxMemoryInMB=1024, cacheNodeIds=True)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
-    train = M.spread_for_fit(prepared.where(F.col("split") == "train")).persist()
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"), rf])
+    train = M.dealt_for_fit(prepared.where(F.col("split") == "train"), "patient_id").persist()
     try:
-        model = pipe.fit(train)
+        return pipe.fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(prepared.where(F.col("split") == "test"))
+
+
+def forest_report(prepared: DataFrame, seed: int = 7) -> DataFrame:
+    scored = fit_forest(prepared, seed).transform(prepared.where(F.col("split") == "test"))
     cells = M.confusion_cells(scored, "label", "prediction")
     return M.classification_report(cells)
 
@@ -147,6 +154,47 @@ def patient_diabetes_forest(spark: SparkSession, folder: str) -> DataFrame:
     return forest_report(patient_feature_prep(spark, folder))
 
 
+class DiabetesClassifier:
+    """The fitted preparation and the forest as one stored thing, which scores patients without looking at others."""
+
+    def __init__(self, scaler: FE.ImputeCapScale, labels: list[str], forest: PipelineModel):
+        self.scaler, self.labels, self.forest = scaler, labels, forest
+
+    @classmethod
+    def fit(cls, p: DataFrame) -> DiabetesClassifier:
+        """Everything is learned from the train rows of ``p``."""
+        prep = PatientPrep().fit(p)
+        return cls(prep.scaler, list(prep.labels.labels), fit_forest(prep.transform(p)))
+
+    def save(self, path: str) -> None:
+        """Write to a new folder."""
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(self.scaler.to_json(), self.labels)], "scaler string, labels array<string>").coalesce(1).write.parquet(f"{path}/preparation")
+        self.forest.save(f"{path}/forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DiabetesClassifier:
+        stored = spark.read.parquet(f"{path}/preparation").first()
+        return cls(FE.ImputeCapScale.from_json(stored["scaler"]), stored["labels"], PipelineModel.load(f"{path}/forest"))
+
+    def score(self, batch: DataFrame) -> DataFrame:
+        """``patient_id``, ``probability`` of diabetes and ``predicted`` (Y above one half, else N) for every row, whatever is
+        missing; the label column need not exist.  A gender unknown in training has no indicator."""
+        rows = batch.select("patient_id", *[v.alias(c) for c, v in self.scaler.columns(batch).items()],
+                            *[v.alias(k) for k, v in FE.one_hot(F.col("gender"), GENDERS, "gender").items()])
+        chance = F.get(vector_to_array("probability"), F.lit(self.labels.index("Y"))) if "Y" in self.labels else F.lit(0.0)
+        return self.forest.transform(rows).select("patient_id", F.coalesce(chance, F.lit(0.0)).alias("probability")) \
+            .withColumn("predicted", F.when(F.col("probability") > 0.5, "Y").otherwise("N"))
+
+
+def patient_batch_scores(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Train and store the diabetes classifier, load it again and score the held-out patients as new ones."""
+    path, p = path or f"{work_dir(spark, 'diabetes_classifier')}/classifier", patients(spark, folder)
+    DiabetesClassifier.fit(p).save(path)
+    new = with_split(p).where(F.col("split") == "test").drop("split", "is_diabetic")
+    return DiabetesClassifier.load(spark, path).score(new)
+
+
 def glucose_rows(p: DataFrame, seed: int = 40, test_fraction: float = 0.25) -> DataFrame:
     cols = GLUCOSE_FEATURES + ["glucose"]
     complete = p.dropna(subset=cols)
@@ -155,9 +203,13 @@ def glucose_rows(p: DataFrame, seed: int = 40, test_fraction: float = 0.25) -> D
 
 
 def fit_glucose_net(rows: DataFrame, alpha: float, l1_ratio: float) -> tuple[float, np.ndarray]:
-    stats = M.gram_statistics(rows.where(~F.col("is_test")), GLUCOSE_FEATURES, "glucose")
-    coef = M.elastic_net_from_gram(stats, alpha, l1_ratio)
-    return M.intercept_for(stats, coef), coef
+    moments, covariance = M.moment_rows(rows.where(~F.col("is_test")), GLUCOSE_FEATURES + ["glucose"])
+    model = spark_elastic_net(alpha, l1_ratio, covariance[-1, -1] ** 0.5).fit(_glucose_features().transform(moments))
+    return model.intercept, model.coefficients.toArray()
+
+
+def _glucose_features() -> VectorAssembler:
+    return VectorAssembler(inputCols=GLUCOSE_FEATURES, outputCol="features")
 
 
 def _prediction(intercept: float, coef) -> F.Column:
@@ -183,22 +235,23 @@ def patient_glucose_elastic_net(spark: SparkSession, folder: str, alpha: float =
 
 def patient_regularization_path(spark: SparkSession, folder: str, l1_ratio: float = 0.05, eps: float = 0.005,
                                 steps: int = 100) -> DataFrame:
-    """Coefficients along a log-spaced penalty path, from the Gram matrix of one pass over the rows."""
-    rows = glucose_rows(patients(spark, folder))
-    stats = M.gram_statistics(rows, GLUCOSE_FEATURES, "glucose")
-    alpha_max = float(np.max(np.abs(stats["xy"])) / (stats["n"] * l1_ratio))
+    """Coefficients along a log-spaced penalty path, all fitted after one pass over the rows."""
+    moments, covariance = M.moment_rows(glucose_rows(patients(spark, folder)), GLUCOSE_FEATURES + ["glucose"])
+    features = _glucose_features().transform(moments).persist()
+    alpha_max = float(np.max(np.abs(covariance[:-1, -1])) / l1_ratio)
     alphas = np.logspace(np.log10(alpha_max), np.log10(alpha_max * eps), steps)
-    out, coef = [], None
-    for k, a in enumerate(alphas):
-        coef = M.elastic_net_from_gram(stats, float(a), l1_ratio, start=coef)
-        out += [(k, float(a), f, float(b)) for f, b in zip(GLUCOSE_FEATURES, coef)]
+    out = []
+    for k, a in enumerate(alphas.tolist()):
+        model = spark_elastic_net(a, l1_ratio, covariance[-1, -1] ** 0.5).fit(features)
+        out += [(k, a, f, float(b)) for f, b in zip(GLUCOSE_FEATURES, model.coefficients.toArray())]
+    features.unpersist()
     return spark.createDataFrame(out, "step int, alpha double, feature string, coefficient double")
 
 
 def spark_elastic_net(alpha: float, l1_ratio: float, label_std: float) -> LinearRegression:
     """MLlib linear regression whose objective equals RSS/(2n) + alpha*l1*|b|_1 + alpha*(1-l1)*|b|^2/2.
 
-    MLlib scales its penalty by the label deviation; these parameters undo that scaling.
+    MLlib scales its penalty by the label's population deviation; these parameters undo that scaling.
     """
     reg = alpha * l1_ratio + alpha * (1.0 - l1_ratio) * label_std
     enet = (alpha * l1_ratio / reg) if reg > 0 else 0.0
@@ -209,9 +262,8 @@ def spark_elastic_net(alpha: float, l1_ratio: float, label_std: float) -> Linear
 def train_and_record(spark: SparkSession, rows: DataFrame, alpha: float, l1_ratio: float, runs_path: str) -> DataFrame:
     """Fit on train rows, evaluate on test rows, save the model and append one run row to ``runs_path``."""
     train, test = rows.where(~F.col("is_test")), rows.where("is_test")
-    label_std = train.agg(F.stddev_samp("glucose")).first()[0] or 0.0
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=GLUCOSE_FEATURES, outputCol="features"),
-                            spark_elastic_net(alpha, l1_ratio, label_std)])
+    label_std = train.agg(F.stddev_pop("glucose")).first()[0] or 0.0
+    pipe = Pipeline(stages=[_glucose_features(), spark_elastic_net(alpha, l1_ratio, label_std)])
     train = train.persist()
     try:
         model = pipe.fit(train)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import area_of_ten, hash_unit, lenient_double, lenient_int
-from tessera.operators.models import regression_metrics, spread_for_fit
+from tessera.operators.models import dealt_for_fit, regression_metrics
 from tessera.sources.tables import read_table
 
 TAX_FEATURES = ["single_returns", "joint_returns", "numdep", "total_income_amount", "taxable_interest_amount",
@@ -137,7 +137,7 @@ def tax_market_regression_metrics(spark: SparkSession, folder: str) -> DataFrame
 def tax_market_forest_search(spark: SparkSession, folder: str, seed: int = 42, folds: int = 3) -> DataFrame:
     """Three-fold cross-validation of random-forest regressors over depth {5, 10} x trees {20, 60}."""
     data = split_areas(tax_market_area_features(spark, folder), seed)
-    train, test = spread_for_fit(data.where(~F.col("is_test"))).persist(), data.where("is_test")
+    train, test = dealt_for_fit(data.where(~F.col("is_test")), "zip", "zipcode").persist(), data.where("is_test")
     rf = RandomForestRegressor(featuresCol="features", labelCol="count", seed=seed, cacheNodeIds=True)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [5, 10]).addGrid(rf.numTrees, [20, 60]).build()
     evaluator = RegressionEvaluator(labelCol="count", predictionCol="prediction", metricName="rmse")

@@ -99,7 +99,27 @@ def test_train_and_record_appends_and_reloads(spark, sf, tmp_path):
     runs = spark.read.parquet(str(tmp_path / "runs"))
     assert runs.count() == 2
     ref = PT.patient_glucose_elastic_net(spark, sf).toPandas().set_index("term")["value"]
-    assert a.rmse == pytest.approx(ref["rmse"], rel=1e-3)
+    assert [a.rmse, a.mae, a.r2] == pytest.approx([ref["rmse"], ref["mae"], ref["r2"]], rel=1e-7)
+
+
+def test_recorded_model_of_few_rows(spark, tmp_path):
+    """On eight made-up rows the two ways of taking a deviation differ clearly."""
+    draw = np.random.default_rng(8)
+    pdf = pd.DataFrame(draw.normal(50, 20, (12, 6)), columns=PT.GLUCOSE_FEATURES + ["glucose"])
+    pdf["is_test"] = [False] * 8 + [True] * 4
+    PT.train_and_record(spark, spark.createDataFrame(pdf), 3.0, 0.3, str(tmp_path))
+    model = PT.PipelineModel.load(str(next(tmp_path.glob("models/*")))).stages[-1]
+    icpt, coef = _enet_by_proximal_gradient(pdf[~pdf.is_test][PT.GLUCOSE_FEATURES].to_numpy(), pdf[~pdf.is_test].glucose.to_numpy(), 3.0, 0.3, 200_000)
+    assert [model.intercept, *model.coefficients] == pytest.approx([icpt, *coef], rel=1e-6, abs=1e-6)
+
+
+def test_moments_are_kept(spark):
+    draw = np.random.default_rng(3)
+    pdf = pd.DataFrame(draw.normal(5, 2, (200, 3)) @ draw.normal(0, 1, (3, 3)), columns=list("abc"))
+    pdf["d"], pdf["e"] = pdf.a + pdf.b, 7.0
+    rows, covariance = M.moment_rows(spark.createDataFrame(pdf), list("abcde"))
+    got = rows.toPandas()
+    assert np.allclose(got.mean(), pdf.mean()) and np.allclose(got.cov(ddof=0), pdf.cov(ddof=0)) and np.allclose(covariance, pdf.cov(ddof=0))
 
 
 def test_report_worked_example(spark):
@@ -116,6 +136,38 @@ def test_forest_beats_majority(spark, sf):
     assert rep.loc["0", "accuracy"] > max(support0, support1) / (support0 + support1)
 
 
+@pytest.fixture(scope="module")
+def classifier(spark, sf, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("classifier") / "stored")
+    return path, PT.patient_batch_scores(spark, sf, path).toPandas().set_index("patient_id")
+
+
+def test_stored_classifier_scores_new_patients(spark, sf, classifier):
+    path, scores = classifier
+    test = PT.with_split(PT.patients(spark, sf)).where("split = 'test'").toPandas().set_index("patient_id")
+    assert set(scores.index) == set(test.index) and scores.probability.between(0, 1).all()
+    assert ((scores.probability > 0.5) == (scores.predicted == "Y")).all()
+    right = (scores.predicted == test.is_diabetic.reindex(scores.index)).mean()
+    assert right > test.is_diabetic.value_counts(normalize=True).max()
+
+
+def test_score_depends_on_the_patient_alone(spark, sf, classifier):
+    path, scores = classifier
+    some = PT.patients(spark, sf).where(F.col("patient_id").isin(scores.index[:5].tolist())).drop("is_diabetic", "degree")
+    loaded = PT.DiabetesClassifier.load(spark, path)
+    assert {r.patient_id: r.probability for r in loaded.score(some).collect()} == scores.probability[:5].to_dict()
+    # made-up patients: nothing known, and a gender that training never saw
+    odd = some.limit(2).select(F.monotonically_increasing_id().alias("patient_id"), *[F.lit(None).cast("double").alias(c) for c in PT.MEASURES],
+                               F.lit("X").alias("gender"))
+    assert all(0 <= r.probability <= 1 for r in loaded.score(odd).collect()) and loaded.score(odd.limit(0)).count() == 0
+
+
+def test_forest_does_not_depend_on_the_files(spark, sf):
+    prepared = PT.patient_feature_prep(spark, sf)
+    models = [PT.fit_forest(df).stages[-1].toDebugString.split("\n", 1)[1] for df in (prepared, prepared.repartition(5, "age"))]
+    assert models[0] == models[1]
+
+
 def test_feature_prep_fits_on_train_only(spark, sf):
     p = PT.patients(spark, sf)
     prep = PT.PatientPrep().fit(p)
