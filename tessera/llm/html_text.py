@@ -26,10 +26,12 @@ from tessera.llm.texts import slices
 
 LAYOUTS = 1500
 
+# What follows a tag's name.  As in browsers a quote opens a value only right after "=", and ">" ends a value without quotes.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-                    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
-                    r"|<(script|style|noscript|template|textarea|svg|iframe|title|select|button|object|canvas)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+                    rf"|<svg(?=[\s/>]){_REST}(?<=/)>"
+                    rf"|<(script|style|noscript|template|textarea|svg|iframe|title|select|button|object|canvas)(?=[\s/>]){_REST}>.*?(?:</\1\s*>|\Z)"
+                    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_REST})>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -184,10 +186,10 @@ def features(nodes: list[Node]) -> np.ndarray:
         above.append((good + own_good, bad + own_bad))
         parent = nodes[x.parent] if x.parent >= 0 else x
         up = max(x.parent, 0)
-        around = [chars[c] for c in parent.children if c != i]
+        around = chars[up] - parent.chars - (chars[i] if i else 0)
         rows.append((_TAG.get(x.tag, 0), own_good, own_bad, good, bad, x.depth, np.log1p(chars[i]), chars[i] / total, min(linked[i] / max(chars[i], 1), 1),
                      chars[i] / (tags[i] + 1), below[i], paragraphs[i], place.get(i, 0), len(parent.children), chars[i] / max(chars[up], 1),
-                     sum(around) / max(len(around), 1), _TAG.get(parent.tag, 0), paragraphs[up], len(x.blocks)))
+                     around / max(len(parent.children) - (i > 0), 1), _TAG.get(parent.tag, 0), paragraphs[up], len(x.blocks)))
     return np.array(rows, float)
 
 
