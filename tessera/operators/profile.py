@@ -2,16 +2,16 @@
 
 Counts, means, deviations, extremes and co-moments are one wide aggregate over the table (every measure in
 the same pass, partial per task), reshaped into one row per measure afterwards.  Exact quantiles come from
-one distributed sort of the values (``exact_quantiles``), so no aggregation buffer has to hold every
+one distributed sort of the different values (``exact_quantiles``), so no aggregation buffer has to hold every
 distinct value of a column.  Nothing but the final small result reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import group_starts, with_positions
+from tessera.session import checkpoint_root
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -34,22 +34,29 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def exact_quantiles(long: DataFrame, probs: list[float] = QUARTILES) -> DataFrame:
     """Per ``column_name``: the value at 0-based position p*(n-1) of its sorted values, interpolating
-    linearly between the two closest ranks; columns ``q0``, ``q1``, ... follow ``probs``."""
-    pos = with_positions(long.select("column_name", "v"), ["column_name", "v"])
-    starts = group_starts(pos, ["column_name"])
-    targets = starts.select("column_name", "start", "count", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("t"))
-    h = F.col("t.p") * (F.col("count") - 1)
-    t = targets.select("column_name", F.col("t.qi").alias("qi"), (F.col("start") + F.floor(h)).alias("lo_pos"),
-                       (F.col("start") + F.ceil(h)).alias("hi_pos"), (h - F.floor(h)).alias("frac"))
-    vals = pos.select("pos", "v")
-    lo = vals.select(F.col("pos").alias("lo_pos"), F.col("v").alias("vlo"))
-    hi = vals.select(F.col("pos").alias("hi_pos"), F.col("v").alias("vhi"))
-    # one row per column and quantile: broadcast the target positions against the sorted values
-    j = F.broadcast(t).join(lo, "lo_pos").join(hi, "hi_pos")
-    value = F.when(F.col("frac") == 0, F.col("vlo")).otherwise(F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo")))
-    return j.groupBy("column_name").agg(*[F.max(F.when(F.col("qi") == i, value)).alias(f"q{i}")
-                                          for i in range(len(probs))])
+    linearly between the two closest ranks; columns ``q0``, ``q1``, ... follow ``probs``.
+
+    Equal values are counted first, so they are one row however many there are.  The different values are sorted
+    into ranges; a value's positions follow from the counts before it in its range and in the ranges before.
+    """
+    checkpoint_root(long.sparkSession)
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("column_name", "v") \
+        .withColumn("part", F.spark_partition_id()).checkpoint()
+    by_part, column = Window.partitionBy("column_name").orderBy("part"), Window.partitionBy("column_name")
+    ranges = counts.groupBy("column_name", "part").agg(F.sum("n").alias("own")).select(
+        "column_name", "part", (F.sum("own").over(by_part) - F.col("own")).alias("before"), F.sum("own").over(column).alias("total"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("v"))
+    placed = counts.join(F.broadcast(ranges), ["column_name", "part"]).withColumn("end", end)  # one row for each range
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("end")) & (position >= F.col("end") - F.col("n")), F.col("v")))
+
+    places = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
+    found = placed.groupBy("column_name").agg(*[at(f(h)).alias(f"{name}{i}") for i, h in enumerate(places) for name, f in (("lo", F.floor), ("hi", F.ceil))],
+                                              F.max("total").alias("total"))
+    return found.select("column_name", *[
+        F.when(h == F.floor(h), F.col(f"lo{i}")).otherwise(F.col(f"lo{i}") + (h - F.floor(h)) * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(f"q{i}")
+        for i, h in enumerate(places)])
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
