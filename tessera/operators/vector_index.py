@@ -34,11 +34,15 @@ def build_index(vectors: DataFrame, path: str, cells: int | None = None) -> Vect
     ``cells`` defaults to half the square root of the number of vectors.  More cells mean less to read for a query but
     more bounds to check.
     """
-    spark, n = vectors.sparkSession, vectors.count()
+    spark = vectors.sparkSession
+    checkpoint_root(spark)
+    vectors = vectors.checkpoint()  # read several times below
+    n = vectors.count()
     cells = min(MOST_CELLS, cells or max(1, round(n ** 0.5 / 2)))
-    sample = vectors.where(F.pmod(F.xxhash64("vid"), F.lit(1_000_000)) < 1_000_000 * min(1.0, FIT_ROWS / max(n, 1))).select(array_to_vector("u").alias("features"))
+    sample = vectors.where(F.pmod(F.xxhash64("vid"), F.lit(1_000_000)) < 1_000_000 * min(1.0, FIT_ROWS / max(n, 1))).select(array_to_vector("u").alias("features")).persist()
     fitted = sample.count()
     centres = np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=1).fit(sample).clusterCenters()) if min(cells, fitted) > 1 else None
+    sample.unpersist()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tessera.operators import recommend, retrieval
+import random
+
+import pytest
+
+from tessera.operators import recommend, substrings
 from tessera.plans import weblogs
 from tessera.session import build_session
 
@@ -10,15 +14,22 @@ from tessera.session import build_session
 def test_many_pattern_sets_in_one_session(spark):
     docs = spark.createDataFrame([(i, f"text with word{i} inside") for i in range(40)], "doc_id long, text string")
     for i in range(40):
-        hits = retrieval.substring_hits(docs, spark.createDataFrame([(i, f"word{i} ")], "item_id long, text string"))
+        hits = substrings.substring_hits(docs, spark.createDataFrame([(i, f"word{i} ")], "item_id long, text string"))
         assert [(r.item_id, r.doc_id) for r in hits.collect()] == [(i, i)]
 
 
-def test_pattern_blocks_give_the_hits_of_one_block(spark):
-    docs = spark.createDataFrame([(i, f"a{i} b{i % 3} c") for i in range(20)], "doc_id long, text string")
-    patterns = spark.createDataFrame([(i, t) for i, t in enumerate(["a1", "b2", "c", "b1 c", "zz"])], "item_id long, text string")
-    one, many = (retrieval.substring_hits(docs, patterns, block_chars=n) for n in (1000, 3))
-    assert sorted(one.collect()) == sorted(many.collect()) and one.count() > 20
+@pytest.mark.parametrize("size", [30, 1_000_000])
+def test_hits_equal_looking_for_every_pattern(spark, monkeypatch, size):
+    """Made-up texts and patterns of all lengths, also at the edges of texts, over bytes of several letters and repeated."""
+    monkeypatch.setattr(substrings, "SLICE_BYTES", size)
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abé東 ") for _ in range(rng.randint(0, 60))) for _ in range(80)] + [None, "", "common " * 9] * 3
+    patterns = [t[a : a + rng.randint(1, 40)] for t in texts[:60] for a in [rng.randrange(len(t) + 1)]] + ["common", "common c", "zz", None, "", "a" * 70]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "ab"), (0, texts[0])], "doc_id long, text string").repartition(4)
+    items = spark.createDataFrame([*enumerate(patterns), (None, "a")], "item_id long, text string")
+    want = sorted((i, d) for i, p in enumerate(patterns) for d, t in enumerate(texts) if p and t and p in t)
+    assert sorted(map(tuple, substrings.substring_hits(docs, items).collect())) == want
+    assert substrings.substring_hits(docs, items.limit(0)).collect() == []
 
 
 def test_log_without_an_accepted_line(spark, tmp_path):
