@@ -8,6 +8,10 @@ verified only if it shares as many prefix shingles as the smaller m of the two a
 A pair's first shared shingle can't lie late in both documents, as all before it is unshared.  Documents that
 put a common passage after much text of their own therefore never meet in the passage's lists.
 
+Every document also has a signature of 512 bits, each the parity of its shingles with one hash value.  Two
+signatures differ in no more bits than the sets have unshared shingles, so most documents that only have a
+passage in common are told apart where they meet, without their texts; no similar pair is.
+
 Groups of copies are never expanded into all pairs.  Equal sets are one node.  In each shingle's list of
 documents all are first compared with a few of them, in several rounds if need be; after that only pairs that
 are not yet connected are left, and each of those that shares enough of its prefix is verified.
@@ -37,6 +41,8 @@ VERIFY_COST = 30
 ROUNDS, PIVOTS, LEFT = 3, 4, 4
 #: Passes of the component search between rounds; what they leave apart costs comparisons, no links.
 PASSES = 2
+#: 64-bit words of a signature; they tell most pairs of up to about 900 shingles apart.
+SIGNATURE = 8
 #: Documents compared with one and the same document by one task, at most about.
 COMPARED = 2000
 
@@ -81,8 +87,15 @@ def _matches(extra: np.ndarray, kept: int, most: int) -> int:
     return int((entries * (1 + VERIFY_COST / np.arange(1, len(entries) + 1))).argmin()) + 1
 
 
+def signatures(of: np.ndarray, h: np.ndarray, rows: int) -> pa.Array:
+    """For every text the parities of its numbers of shingles by hash value, as a list of SIGNATURE integers."""
+    bits = 64 * SIGNATURE
+    odd = (np.bincount(of * bits + (h % np.uint64(bits)).astype(np.int64), minlength=rows * bits) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * SIGNATURE), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Per row of (doc_id, text): set size, a 128-bit hash of the set, matches asked for and the prefix."""
+    """Per row of (doc_id, text): set size, a 128-bit hash of the set, its signature, matches asked for and the prefix."""
     usual = int(np.median(frequency)) + 4 * int(np.sqrt(np.median(frequency))) + 1
     table = rows.sparkSession.sparkContext.broadcast(frequency)
 
@@ -90,6 +103,7 @@ def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -
         for b in slices(batches):
             of, h = shingles(b.column(1), width)
             n = np.bincount(of, minlength=b.num_rows)
+            signature = signatures(of, h, b.num_rows)
             seen = table.value[cells(h)].astype(np.int64)
             start = np.concatenate([[0], np.cumsum(n)])
             some = np.flatnonzero(n)
@@ -105,10 +119,10 @@ def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -
                 matches[i] = _matches(extra[start[i] : start[i + 1]], int(n[i] - least[i] + 1), min(int(least[i]), MOST_MATCHES))
             prefix = [h[start[i] : start[i] + n[i] - least[i] + matches[i]] if n[i] else h[:0] for i in range(len(n))]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                 pa.array(matches, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))], ["doc_id", "n", "one", "two", "matches", "prefix"])
+                [b.column(0), pa.array(n, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), signature,
+                 pa.array(matches, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))], ["doc_id", "n", "one", "two", "signature", "matches", "prefix"])
 
-    return rows.mapInArrow(run, "doc_id long, n long, one long, two long, matches int, prefix array<long>")
+    return rows.mapInArrow(run, "doc_id long, n long, one long, two long, signature array<long>, matches int, prefix array<long>")
 
 
 def verified(pairs: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
@@ -153,14 +167,17 @@ def _early(percent: int) -> Column:
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough with a shingle at these places among their first shared ones.
+    """Whether sets of these sizes and signatures can be similar enough with a shingle at these places among their
+    first shared ones.
 
     The k-th shared shingle has pos - k + 1 unshared ones before it (pos counts from 0) on each side.
     """
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     unshared = n + m - 2 * F.ceil((n + m) * percent / (100 + percent))
     asked = F.least(f"{x}.matches", f"{y}.matches")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.col(f"{x}.pos") + F.col(f"{y}.pos") <= unshared + 2 * (asked - 1))
+    different = sum((F.bit_count(F.col(f"{x}.signature")[k].bitwiseXOR(F.col(f"{y}.signature")[k])) for k in range(SIGNATURE)), F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (F.col(f"{x}.pos") + F.col(f"{y}.pos") <= unshared + 2 * (asked - 1)) \
+        & F.coalesce(different <= unshared, F.lit(True))
 
 
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -172,8 +189,8 @@ def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
 def _stars(rooted: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each document with the first ones of its lists, in an order that changes with ``turn``, if not yet connected."""
     order = Window.partitionBy("shingle").orderBy(F.desc("early"), F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "matches", "pos", "root"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
-    return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))).withColumn("own", F.struct("n", "matches", "pos")) \
+    firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "matches", "pos", "root", "signature"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
+    return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))).withColumn("own", F.struct("n", "matches", "pos", "signature")) \
         .where((F.col("p.root") != F.col("root")) & _may_link("own", "p", percent)) \
         .select(F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
 
@@ -203,11 +220,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     profile = saved(profiles(rows, frequency, percent, width), "profiles")
     some = profile.where("n > 0 and doc_id is not null")
     first = saved(some.groupBy("one", "two").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    lists = some.join(first, ["one", "two", "doc_id"], "left_semi").select("doc_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle")) \
+    sets = some.join(first, ["one", "two", "doc_id"], "left_semi")
+    # an id with several texts has no one signature; its pairs are all compared by text
+    signed = sets.groupBy("doc_id").agg(F.when(F.min("one") == F.max("one"), F.first("signature")).alias("signature"))
+    lists = sets.select("doc_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle")) \
         .withColumn("early", _early(percent))
     in_list = Window.partitionBy("shingle").orderBy(F.desc("early"), "doc_id")
     lists = saved(lists.withColumn("met", F.first("early").over(in_list)).withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
-                  .where("met and (a is not null or b is not null)").drop("met", "a", "b"), "lists")
+                  .where("met and (a is not null or b is not null)").drop("met", "a", "b")
+                  .join(signed, "doc_id"), "lists")
     entries = lists.count()
     links = tried = roots = before = None
     for turn in range(ROUNDS):

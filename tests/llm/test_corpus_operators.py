@@ -65,6 +65,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
 
 
+def test_signatures_differ_in_no_more_bits_than_the_sets():
+    texts = pa.array([" ".join(f"w{rng.randrange(40)}" for _ in range(rng.randint(0, 60))) for _ in range(40)] + ["", None, LONG])
+    of, h = ngram_join.shingles(texts)
+    sets = [set(h[of == i].tolist()) for i in range(len(texts))]
+    bits = [sum((x % 2**64) << 64 * k for k, x in enumerate(s)) for s in ngram_join.signatures(of, h, len(texts)).to_pylist()]
+    assert all((x ^ y).bit_count() <= len(a ^ b) for x, a in zip(bits, sets) for y, b in zip(bits, sets))
+
+
 def test_near_duplicates_around_a_common_passage(spark):
     """Many documents quote one passage, with own text that leaves them just above or below the threshold."""
     passage, texts = [f"p{k}" for k in range(60)], {}
@@ -106,6 +114,25 @@ def test_repeats_equal_brute_force(spark):
     assert all(r["n_bytes"] - r["n_removed"] == len(r["kept"]) for r in got)
 
 
+def test_a_repeated_passage_stays_where_it_occurs_first(spark):
+    """Every string of 200 bytes is left once; a short text that a longer one quotes in full is not lost in both."""
+    quoted, shared = LONG[:300], LONG[1000:1500]
+    texts = [(9, quoted), (4, f"it says: {quoted} and more"), (2, shared + " then " + LONG[3000:3100]), (3, LONG[3200:3300] + shared[100:]), (8, shared), (8, shared),
+             (None, shared), (5, "ab " * 300), (6, "ab " * 200), (7, LONG[5000:5250]), (None, LONG[5000:5250]), (1, LONG[5000:5250]), (11, "no repeats"), (12, None), (13, "")]
+    got = repeats.drop_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    seen, want = set(), []
+    for i, t in sorted(texts, key=lambda r: (r[0] is None, r[0])):
+        gone = set()
+        for k in range(len(t or "") - 199):
+            if t[k : k + 200] in seen:
+                gone.update(range(k, k + 200))
+            seen.add(t[k : k + 200])
+        if kept := "".join(c for k, c in enumerate(t or "") if k not in gone) or not t:
+            want.append((i, kept if t else t))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert sum(quoted in (r["text"] or "") for r in got) == 1
+
+
 def test_suffix_arrays_equal_sorting():
     for _ in range(200):
         s = [rng.randrange(rng.choice([1, 2, 5])) for _ in range(rng.randint(1, 40))]
