@@ -26,6 +26,8 @@ LENGTH = 200
 GRAM = 32
 #: Bytes of text in a suffix array, at most about; the pieces of one file stay together.
 SHARD = 400_000
+#: Bytes of text whose pieces are found at a time; that takes about a hundred times as much memory.
+SLICE = 400_000
 
 
 def _runs(data: np.ndarray, width: int) -> np.ndarray:
@@ -79,21 +81,30 @@ def _pieces(column: pa.Array, frequency: np.ndarray, length: int) -> tuple[np.nd
     return of[first], start[first], start[last], key[first].view(np.int64), content, np.add.reduceat(same, lead, dtype=np.int64) > 1
 
 
-def _repeated_starts(pieces: list[bytes], copies: list[int], length: int) -> list[list[int]]:
-    """For each piece the starts of strings that occur elsewhere, as flat runs [first, last, first, last ...]."""
+def _repeated_starts(pieces: list[bytes], copies: list[int], length: int, keep_first: bool = False) -> list[list[int]]:
+    """For each piece the starts of strings that occur elsewhere, as flat runs [first, last, first, last ...].
+
+    With ``keep_first`` only those that occur before, in an earlier piece or earlier in the same one.
+    """
     size = np.array([len(p) + 1 for p in pieces])
     begin = np.cumsum(size) - size
     s = np.zeros(size.sum(), np.int64)
     mark = np.ones(len(s), bool)
     mark[begin + size - 1] = False
     s[mark] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1
-    before, common = common_prefixes(s, suffix_array(s))
+    order = suffix_array(s)
+    before, common = common_prefixes(s, order)
     found = common >= length
-    again = found.copy()
-    again[before[found]] = True
+    if keep_first:
+        groups = np.flatnonzero(~found[order])  # suffixes that begin with the same string follow each other
+        again = np.ones(len(s), bool)
+        again[np.minimum.reduceat(order, groups)] = False
+    else:
+        again = found.copy()
+        again[before[found]] = True
     out = []
     for b, n, c in zip(begin, size - 1, copies):
-        if c > 1:
+        if c > 1 and not keep_first:
             out.append([0, int(n) - length])
             continue
         # beyond its last start a string would hold the end mark, which no other place shares with it
@@ -102,14 +113,19 @@ def _repeated_starts(pieces: list[bytes], copies: list[int], length: int) -> lis
     return out
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """``id``, ``tie`` and ``runs`` (structs of first and last start) of strings of ``length`` bytes that also
-    start elsewhere; ``documents`` has ``id``, ``tie`` (a hash of the text) and ``text``."""
-    frequency = count_hashes(documents.select("text"), _grams)
+    start elsewhere; ``documents`` has ``id``, ``tie`` and ``text``.  Rows that share ``id`` and ``tie`` must share
+    their text.
+
+    With ``keep_first`` the first start of each string, by id, tie and place, is not among them; ``id`` and
+    ``tie`` must then name one row.
+    """
+    frequency = count_hashes(documents.select("text"), _grams, SLICE)
     table = documents.sparkSession.sparkContext.broadcast(frequency)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, 2):
+        for b in slices(batches, 2, SLICE):
             of, *rest = _pieces(b.column(2), table.value, length)
             at = pa.array(of)
             yield pa.RecordBatch.from_arrays([b.column(0).take(at), b.column(1).take(at), *map(pa.array, rest)],
@@ -118,30 +134,33 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = documents.mapInArrow(file, "id long, tie long, first long, last long, file long, content long, inner boolean")
     near = Window.partitionBy("file").orderBy("content")
     shared = saved(pieces.withColumn("b", F.lag("content").over(near)).withColumn("a", F.lead("content").over(near))
-                   .where("inner or a is not null or b is not null").drop("a", "b", "inner"), "pieces")
-    distinct = shared.groupBy("file", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "tie", "first", "last")).alias("p"))
+                   .where("inner or a is not null or b is not null").drop("a", "b"), "pieces")
+    distinct = shared.groupBy("file", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "tie", "first", "last")).alias("p"), F.max("inner").alias("inner"))
     # several equal pieces that are alone in their file need no text: they are repeated as a whole
     alone = distinct.groupBy("file").agg(F.count(F.lit(1)).alias("kinds"))
     distinct = saved(distinct.join(alone, "file"), "kinds")
-    whole = distinct.where("kinds = 1 and copies > 1").select("file", "content", F.array(F.lit(0).cast("long"), F.col("p.last") - F.col("p.first")).alias("starts"))
-    wanted = distinct.where("kinds > 1 or copies = 1").select("file", "content", "copies", "p.*") \
+    as_whole = F.expr("kinds = 1 and copies > 1") & ~(F.lit(keep_first) & F.col("inner"))
+    whole = distinct.where(as_whole).select("file", "content", F.array(F.lit(0).cast("long"), F.col("p.last") - F.col("p.first")).alias("starts"))
+    wanted = distinct.where(~as_whole).select("file", "content", "copies", "p.*") \
         .groupBy("id", "tie").agg(F.collect_list(F.struct("file", "content", "copies", "first", "last")).alias("cuts"))
 
+    names = ["file", "content", "copies", "piece", "id", "tie", "first"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, 0):
-            rows = [(c["file"], c["content"], c["copies"], raw[c["first"] : c["last"] + length])
-                    for t, cuts in zip(b.column(0).to_pylist(), b.column(1).to_pylist()) for raw in [t.encode()] for c in cuts]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             ["file", "content", "copies", "piece"])
+        for b in slices(batches, 2):
+            rows = [(c["file"], c["content"], c["copies"], raw[c["first"] : c["last"] + length], i, tie, c["first"])
+                    for i, tie, t, cuts in zip(*(c.to_pylist() for c in b.columns)) for raw in [t.encode()] for c in cuts]
+            kinds = [pa.binary() if c == "piece" else pa.int64() for c in names]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * len(names), kinds)], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
-            starts = _repeated_starts([r[3] for r in held], [r[2] for r in held], length)
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in held], pa.int64()), pa.array([r[1] for r in held], pa.int64()),
-                                               pa.array(starts, pa.list_(pa.int64()))], ["file", "content", "starts"])
+            starts = _repeated_starts([r[3] for r in held], [r[2] for r in held], length, keep_first)
+            keys = [pa.array([r[names.index(c)] for r in held], pa.int64()) for c in ("file", "content", "id", "tie", "first")]
+            return pa.RecordBatch.from_arrays([*keys, pa.array(starts, pa.list_(pa.int64()))], ["file", "content", "id", "tie", "first", "starts"])
 
         for b in batches:
             for row in zip(*(c.to_pylist() for c in b.columns)):
@@ -153,12 +172,19 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield flush()
 
-    texts = documents.join(wanted, ["id", "tie"])
-    sorted_pieces = texts.select("text", "cuts").mapInArrow(cut, "file long, content long, copies long, piece binary") \
-        .repartition("file").sortWithinPartitions("file", "content").mapInArrow(sort, "file long, content long, starts array<long>")
-    found = whole.union(sorted_pieces.where(F.size("starts") > 0))
-    return shared.join(found, ["file", "content"]).groupBy("id", "tie") \
-        .agg(F.collect_list(F.struct("first", "starts")).alias("runs"))
+    texts = documents.join(wanted, ["id", "tie"]).select("id", "tie", "text", "cuts")
+    found = texts.mapInArrow(cut, "file long, content long, copies long, piece binary, id long, tie long, first long") \
+        .repartition("file").sortWithinPartitions("file", "id", "tie", "first") \
+        .mapInArrow(sort, "file long, content long, id long, tie long, first long, starts array<long>").where(F.size("starts") > 0)
+    if keep_first:
+        # of equal pieces all but the first are repeated as a whole
+        later = shared.join(distinct.where("copies > 1").select("file", "content", "p"), ["file", "content"]) \
+            .where(F.struct("id", "tie", "first") != F.struct("p.id", "p.tie", "p.first")) \
+            .select("id", "tie", "first", F.array(F.lit(0).cast("long"), F.col("last") - F.col("first")).alias("starts"))
+        runs = later.union(found.select("id", "tie", "first", "starts"))
+    else:
+        runs = shared.join(whole.union(found.select("file", "content", "starts")), ["file", "content"])
+    return runs.groupBy("id", "tie").agg(F.collect_list(F.struct("first", "starts")).alias("runs"))
 
 
 def _without(raw: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int, int]:
@@ -203,13 +229,16 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def drop_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", chars: str = "n_chars", length: int = LENGTH) -> DataFrame:
-    """``documents``, same columns, with repeated strings cut out of ``text`` and ``chars`` counted anew.
+    """``documents``, same columns, with strings cut out of ``text`` that occur before, and ``chars`` counted anew.
 
-    A character of which only some bytes were removed goes as a whole.  Rows whose text was repeated
+    Each string of ``length`` bytes stays where it occurs first: in the row of the smallest id, rows without an
+    id last.  A character of which only some bytes were removed goes as a whole.  Rows whose text was repeated
     entirely are dropped; texts that were null or empty before stay as they are.
     """
-    rows = documents.withColumns({"_id": F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))), "_tie": F.xxhash64(F.col(text))})
-    spans = repeated_spans(_keyed(documents, key, text), length).withColumnsRenamed({"id": "_id", "tie": "_tie", "runs": "_runs"})
+    numbered = saved(documents.withColumn("_tie", F.monotonically_increasing_id()), "numbered")
+    rows = numbered.withColumn("_id", F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)))
+    texts = rows.select(F.col("_id").alias("id"), F.col("_tie").alias("tie"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    spans = repeated_spans(texts, length, keep_first=True).withColumnsRenamed({"id": "_id", "tie": "_tie", "runs": "_runs"})
     joined = rows.join(spans, ["_id", "_tie"], "left").select(*documents.columns, "_runs")
     at, schema = documents.columns.index(text), documents.schema
 

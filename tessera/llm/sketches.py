@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import slices
+from tessera.llm.texts import SLICE_BYTES, slices
 
 BITS = 20
 PARTS = 64
@@ -20,16 +20,17 @@ def cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def count_hashes(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+def count_hashes(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], limit: int = SLICE_BYTES) -> np.ndarray:
     """How many hashes of the one text column fall into each of 2**BITS cells.
 
     The table has one size for any corpus.  A cell's count exceeds that of its hash by the cell's share of
     all others, which is nearly the same everywhere, so frequent hashes stand out.  Tasks add up their own
-    rows; PARTS pieces a task are then summed, first among up to 64 tasks and then over all.
+    rows; PARTS pieces a task are then summed, first among up to 64 tasks and then over all.  ``limit`` bytes of
+    text are hashed at a time.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BITS, np.int64)
-        for b in slices(batches, 0):
+        for b in slices(batches, 0, limit):
             total += np.bincount(cells(hashes(b.column(0))), minlength=1 << BITS)
         if total.any():
             group = int(np.random.default_rng(total[:64]).integers(1 << 30))
