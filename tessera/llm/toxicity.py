@@ -1,7 +1,7 @@
 """Toxicity scores of texts restored from a noisy channel.
 
-Writers hide words from filters by look-alike characters (1d10t), spacing (i d i o t) and repetition
-(idiooot).  Each suspicious stretch becomes a lattice: a character may stand for itself, for the letters it
+Writers hide words from filters by look-alike characters (1d10t), spacing (i d i o t, i/d/i/o/t, id iot) and
+repetition (idiooot, iiddiioott).  Each suspicious stretch becomes a lattice: a character may stand for itself, for the letters it
 looks like, for a word boundary or for nothing.  The Viterbi path under a character model of the corpus
 restores the stretch.  Restored texts are scored by words and word beginnings that labelled texts show to
 be toxic.
@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Set
 from dataclasses import dataclass
+from functools import cached_property
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,11 @@ from tessera.llm.texts import buffers, powers, slices
 #: Letters that other characters look like.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Costs, in nats, of reading a character as a look-alike, of leaving out a separator or a repeated letter, of
-#: keeping a third equal letter, and of a character that stays as it is but is no letter.
-COST = {"alike": 1.0, "skip": 0.5, "repeat": 3.0, "other": 7.0}
+#: keeping a third equal letter, of leaving out one of two equal letters where doubles follow each other, and of a
+#: character that stays as it is but is no letter.
+COST = {"alike": 1.0, "skip": 0.5, "repeat": 3.0, "double": 2.0, "other": 7.0}
+#: Separators between two letters of a word spelled out, at most.
+APART = 5
 
 BEGINNINGS = (4, 5, 6)
 #: Labelled texts are near copies if this share of their BANDS * BAND minima agrees; only those that agree in a
@@ -38,9 +43,11 @@ COPY, BANDS, BAND = 0.7, 15, 4
 _MARKS = re.escape("".join(c for c in LOOKS_LIKE if not c.isdigit()))
 _ALIKE, _ONE = f"[0-9{_MARKS}]", rf"(?:[^\W_]|[{_MARKS}])"
 _SUSPICIOUS = re.compile(
-    rf"(?<![^\W_])(?:{_ONE}[ \t\r\n.\-_*]{{1,2}}){{2,}}{_ONE}(?![^\W_])"                             # single characters with separators
+    rf"(?<![^\W_])(?:{_ONE}(?:[^\w{_MARKS}]|_){{1,{APART}}}+){{2,}}{_ONE}(?![^\W_])"                    # single characters with separators
     rf"|(?<![^\W_])(?<![{_MARKS}])(?:[^\W\d_]++{_ALIKE}|{_ALIKE}++[^\W\d_]){_ONE}*+"                # letters and look-alikes
-    rf"|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                           # three equal letters in a row
+    rf"|(?<![^\W\d_])[^\W\d_]*(?:([^\W\d_])\1\1|([^\W\d_])\2([^\W\d_])\3)[^\W\d_]*")             # three equal letters in a row, or two pairs
+_DOUBLES = re.compile(r"([^\W\d_])\1([^\W\d_])\2")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
@@ -53,22 +60,23 @@ _IS_ALIKE[[*range(48, 58), *(ord(c) for c in LOOKS_LIKE)]] = True
 def suspicious(column: pa.Array) -> np.ndarray:
     """Which texts may hold a disguised word; the others need no restoring.
 
-    Signs are a look-alike beside a letter, three equal ASCII letters in a row, or a single letter close to another
-    single character.
+    Signs are a look-alike beside a letter, three equal ASCII letters or two pairs of them in a row, or a single letter
+    next to another single character.
     """
     data, at = buffers(column)
-    if len(data) < 3:
+    if len(data) < 4:
         return np.ones(len(column), bool)
     letter, alike = _IS_LETTER[data], _IS_ALIKE[data]
     found = np.zeros(len(data), bool)
     found[:-1] = alike[:-1] & letter[1:] | letter[:-1] & alike[1:]
-    found[:-2] |= (data[:-2] | 32 == data[1:-1] | 32) & (data[1:-1] | 32 == data[2:] | 32) & letter[:-2] & (data[:-2] < 128)
-    around = np.concatenate([[False], letter | alike, [False]])
-    alone = np.concatenate([around[1:-1] & ~around[:-2] & ~around[2:], np.zeros(3, bool)])
-    lone_letter = alone & np.concatenate([letter, np.zeros(3, bool)])
-    for step in (2, 3):  # one or two separators on
-        after = slice(step, step + len(data))
-        found |= lone_letter[:-3] & alone[after] | alone[:-3] & lone_letter[after]
+    twice = (data[:-1] | 32 == data[1:] | 32) & letter[:-1] & (data[:-1] < 128)
+    found[:-2] |= twice[:-1] & twice[1:]
+    found[:-3] |= twice[:-2] & twice[2:]
+    solid = np.flatnonzero(letter | alike)
+    gap = np.diff(solid, prepend=-2, append=len(data) + 1)
+    alone = (gap[:-1] > 1) & (gap[1:] > 1)
+    near = alone[:-1] & alone[1:] & (gap[1:-1] <= 4 * APART + 1) & (letter[solid[:-1]] | letter[solid[1:]])  # a separator has up to 4 bytes
+    found[solid[:-1][near]] = True
     return np.bincount(np.repeat(np.arange(len(column)), np.diff(at)), found, len(column)) > 0
 
 
@@ -88,34 +96,49 @@ class CharacterModel:
 
     cost: np.ndarray
 
+    @cached_property
+    def costs(self) -> list:
+        return self.cost.tolist()
+
     def restore(self, stretch: str) -> str:
         """The likeliest reading of one suspicious stretch, in lower case."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        table = self.costs
+        # per state, the last two symbols, the least cost and the way there: a reading and the way before it
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         text = stretch.lower()
+        doubled = _DOUBLES.search(text) is not None
         for i, c in enumerate(text):
             run = i >= 1 and text[i - 1] == c and c.isalpha()
             readings: list[tuple[str, float]] = []
             if c.isalpha():
-                readings = [(c, COST["repeat"] if i >= 2 and run and text[i - 2] == c else 0.0)]
-                if run and (i >= 2 and text[i - 2] == c or text[i + 1 : i + 2] == c):
+                third = run and i >= 2 and text[i - 2] == c
+                readings = [(c, COST["repeat"] if third else 0.0)]
+                if third or run and text[i + 1 : i + 2] == c:
                     readings.append(("", 0.0))
+                elif run and doubled:
+                    readings.append(("", COST["double"]))
             elif c in LOOKS_LIKE:
                 readings = [(x, COST["alike"]) for x in LOOKS_LIKE[c]] + [(c, COST["other"])]
             else:
                 wide = c.isspace() and text[i - 1 : i].isspace()  # two spaces part words, one parts letters
                 readings = [(" ", 0.0)] if wide else [("", COST["skip"]), (" ", COST["skip"])]
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, out) in paths.items():
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, way) in paths.items():
                 for reading, price in readings:
                     if reading:
                         s = ord(reading) - 96 if "a" <= reading <= "z" else 0
-                        state, total = (b, s), cost + price + float(self.cost[a, b, s])
+                        state, total = (b, s), cost + price + table[a][b][s]
                     else:
                         state, total = (a, b), cost + price
                     if state not in reached or total < reached[state][0]:
-                        reached[state] = total, out + reading
+                        reached[state] = total, (reading, way) if reading else way
             paths = reached
-        return min((cost + float(self.cost[a, b, 0]), out) for (a, b), (cost, out) in paths.items())[1]
+        _, _, way = min((cost + table[a][b][0], (a, b), way) for (a, b), (cost, way) in paths.items())
+        out = []
+        while way:
+            reading, way = way
+            out.append(reading)
+        return "".join(reversed(out))
 
     def readings(self, stretch: str) -> tuple[str, str]:
         """The reading of a stretch in its text, and other possible ones.
@@ -138,8 +161,17 @@ class CharacterModel:
         """The text with its suspicious stretches restored."""
         return _SUSPICIOUS.sub(lambda m: self.readings(m[0])[0], text)
 
-    def restore_all(self, column: pa.Array) -> list[str]:
-        """Every text with its suspicious stretches restored, followed by their other readings; nulls as empty texts."""
+    def joined(self, text: str, sought: Set[str]) -> list[str]:
+        """Words among ``sought`` that the text holds in two parts (id iot), where the model prefers them whole."""
+        parts = _LETTERS.findall(text.lower())
+        if sought.isdisjoint(map(add, parts, parts[1:])):
+            return []
+        pairs = {(a, b) for a, b in zip(parts, parts[1:]) if a + b in sought}
+        return sorted(a + b for a, b in pairs if self.restore(f"{a} {b}") == a + b)
+
+    def restore_all(self, column: pa.Array, sought: Set[str] = frozenset()) -> list[str]:
+        """Every text with its suspicious stretches restored, followed by their other readings and by the words among
+        ``sought`` that it holds in two parts; nulls as empty texts."""
         known: dict[str, tuple[str, str]] = {}
 
         def restored(text: str) -> str:
@@ -154,7 +186,8 @@ class CharacterModel:
 
             return "\n".join([_SUSPICIOUS.sub(replace, text), *others])
 
-        return [restored(t) if t and s else t or "" for t, s in zip(column.to_pylist(), suspicious(column))]
+        texts = [restored(t) if t and s else t or "" for t, s in zip(column.to_pylist(), suspicious(column))]
+        return ["\n".join([t, *self.joined(t, sought)]) for t in texts] if sought else texts
 
 
 def fit_characters(documents: DataFrame, text: str = "text") -> CharacterModel:
@@ -305,7 +338,7 @@ def score_toxicity(documents: DataFrame, characters: CharacterModel, words: Toxi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters, words = models.value
         for b in slices(batches):
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(words.scores(characters.restore_all(b.column(1))), pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(words.scores(characters.restore_all(b.column(1), words.share.keys())), pa.float64())], ["doc_id", "score"])
 
     rows = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +196,57 @@ def test_disguises_reach_the_scores(spark):
         assert model.restore_text(number) == number and words.scores(model.restore_all(pa.array([number])))[0] < 0.1
 
 
+def test_spelled_out_doubled_and_parted_words_reach_the_scores(spark):
+    # made-up sentences with disguised words
+    clean = ["the idiot said a stupid thing", "an idiot and a loser", "what a stupid loser that is", "balloons and coffee for us", "send an offer to us"] * 20
+    model = toxicity.fit_characters(spark.createDataFrame([(t,) for t in clean], "text string"))
+    words = toxicity.ToxicWords({"idiot": 0.9, "stupid": 0.9, "tous": 0.9}, 0.01)
+    for told in ("i - d - i - o - t", "i/d/i/o/t", "i,d,i,o,t", "i...d...i...o...t", "idiioott"):
+        assert model.restore_text(f"such {told} there") == "such idiot there"
+    for told in ("i - d - i - o - t", "i/d/i/o/t", "i,d,i,o,t", "i...d...i...o...t", "idiioott", "st upid", "stu pid"):
+        for text in (f"such {told} there", told):
+            assert words.scores(model.restore_all(pa.array([text]), words.share.keys()))[0] > 0.8
+    for plain in clean[3:5]:
+        assert words.scores(model.restore_all(pa.array([plain]), words.share.keys()))[0] < 0.1
+
+
+def test_the_decoder_finds_the_cheapest_reading():
+    """Against all readings of short stretches under a random model."""
+    model = toxicity.CharacterModel(np.random.default_rng(5).uniform(0.1, 6, (27, 27, 27)).astype(np.float32))
+
+    def cost(read):
+        a = b = 0
+        total = 0.0
+        for c in read + " ":
+            s = ord(c) - 96 if "a" <= c <= "z" else 0
+            total, a, b = total + float(model.cost[a, b, s]), b, s
+        return total
+
+    for _ in range(60):
+        told = "".join(rng.choice("ab1035.-") for _ in range(rng.randint(1, 6)))
+        ways = [("", 0.0)]
+        for i, c in enumerate(told):
+            equal = c.isalpha() and i > 0 and told[i - 1] == c
+            third = equal and i > 1 and told[i - 2] == c
+            if c.isalpha():
+                options = [(c, 3.0 * third)] + [("", 0.0)] * (third or equal and told[i + 1 : i + 2] == c)
+                if equal and len(options) == 1 and any(told[k] == told[k + 1] and told[k + 2] == told[k + 3] and (told[k] + told[k + 2]).isalpha() for k in range(len(told) - 3)):
+                    options.append(("", 2.0))
+            elif c in toxicity.LOOKS_LIKE:
+                options = [(x, 1.0) for x in toxicity.LOOKS_LIKE[c]] + [(c, 7.0)]
+            else:
+                options = [("", 0.5), (" ", 0.5)]
+            ways = [(w + o, p + q) for w, p in ways for o, q in options]
+        assert model.restore(told) == min((p + cost(w), w) for w, p in ways)[1]
+
+
+def test_a_very_long_stretch_takes_seconds():
+    model = toxicity.CharacterModel(np.random.default_rng(5).uniform(0.1, 6, (27, 27, 27)).astype(np.float32))
+    start = time.process_time()
+    assert len(model.restore("a1b0" * 75_000)) == 300_000
+    assert time.process_time() - start < 20
+
+
 def test_toxic_words_count_by_text_but_not_by_copy(spark):
     # made-up sentences, some with the label toxic
     def some(n):
