@@ -33,7 +33,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes or more that still occur more than once."""
+    """Documents without passages of 200 bytes or more that occur before, so one copy of each stays."""
     return repeats.drop_repeats(docs)
 
 

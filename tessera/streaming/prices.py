@@ -17,6 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
 
 from tessera.functions.columns import date_from_filename
 from tessera.streaming.files import ProgressLog, file_name, report, run_to_end
@@ -59,14 +60,20 @@ def ingest(spark: SparkSession, src: str, dst: str, checkpoint: str, table: str
     return spark.read.parquet(dst)
 
 
+def start_periodic(spark: SparkSession, src: str, dst: str, checkpoint: str, interval: str = "1 minute", files_per_batch: int = 1) -> StreamingQuery:
+    """Start the ingest every ``interval`` with at most ``files_per_batch`` files; it runs until it is stopped and
+    takes files that arrive meanwhile."""
+    return (read_price_stream(spark, src, files_per_batch).writeStream.format("parquet").option("path", dst)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
+
+
 def ingest_periodic(spark: SparkSession, src: str, dst: str, checkpoint: str, interval: str = "1 minute",
                     files_per_batch: int = 1, progress: list | None = None) -> DataFrame:
     """Run the ingest every ``interval`` taking at most ``files_per_batch`` files, reporting each completed
     batch through a query listener, until every file present has been taken."""
     listener = ProgressLog(sink=progress)
     spark.streams.addListener(listener)
-    q = (read_price_stream(spark, src, files_per_batch).writeStream.format("parquet").option("path", dst)
-         .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
+    q = start_periodic(spark, src, dst, checkpoint, interval, files_per_batch)
     listener.query_id = str(q.id)
     try:
         q.processAllAvailable()
@@ -111,14 +118,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--dst", required=True)
     ap.add_argument("--checkpoint", required=True)
     ap.add_argument("--table", default=None, help="register the output folder under this table name")
-    ap.add_argument("--interval", default=None, help="run periodically, e.g. '1 minute'")
+    ap.add_argument("--interval", default=None, help="keep running and look for new files this often, e.g. '1 minute'")
     ap.add_argument("--files-per-batch", type=int, default=1)
     args = ap.parse_args(argv)
     spark = build_session("price-ingest")
     if args.interval:
-        out = ingest_periodic(spark, args.src, args.dst, args.checkpoint, args.interval, args.files_per_batch)
-    else:
-        out = ingest(spark, args.src, args.dst, args.checkpoint, args.table)
+        start_periodic(spark, args.src, args.dst, args.checkpoint, args.interval, args.files_per_batch).awaitTermination()
+        return
+    out = ingest(spark, args.src, args.dst, args.checkpoint, args.table)
     print(f"{args.dst}: {out.count()} rows")
 
 
