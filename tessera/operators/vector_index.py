@@ -24,6 +24,8 @@ from tessera.session import checkpoint_root
 FIT_ROWS = 20_000
 #: Most cells of an index.  All centres are sent to every task.
 MOST_CELLS = 1024
+#: Vectors whose distances from all centres are looked at together.
+ROUTED_ROWS = 1000
 #: By how much a rounded score may exceed the bound that distances give.
 SLACK = 2e-9
 
@@ -45,9 +47,7 @@ def build_index(vectors: DataFrame, path: str, cells: int | None = None) -> Vect
     sample.unpersist()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if not b.num_rows:
-                continue
+        for b in _slices(batches):
             u = _matrix(b.column("u"))
             # One cell for everything needs no centre but the origin, from which all are equally far.
             from_centres = _distances(u, np.zeros((1, u.shape[1])) if centres is None else centres)
@@ -64,6 +64,10 @@ def build_index(vectors: DataFrame, path: str, cells: int | None = None) -> Vect
     return VectorIndex(spark, path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(start, ROUTED_ROWS) for b in batches for start in range(0, b.num_rows, ROUTED_ROWS))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
@@ -89,9 +93,7 @@ class VectorIndex:
         cells, centres, radius, n = self.cells, self.centres, self.radius, self.n
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                if not b.num_rows:
-                    continue
+            for b in _slices(batches):
                 u = _matrix(b.column("u"))
                 away = _distances(u, np.array(centres).reshape(len(centres), -1) if centres[0] else np.zeros((1, u.shape[1])))
                 order = np.argsort(away, axis=1, kind="stable")
