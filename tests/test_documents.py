@@ -131,6 +131,15 @@ def test_load_documents(spark, tmp_path):
     assert [(r.doc_id, r.source, r.text) for r in got] == [(7, "docs/7.txt", "héllo\nworld")]
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    # made-up files for the test
+    for n in range(1200):
+        (tmp_path / f"{n}.txt").write_text(str(n))
+    read = D.load_documents(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() <= D.READS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert {(r.doc_id, r.text) for r in read.collect()} == {(n, str(n)) for n in range(1200)}
+
+
 def test_extract_quarantine_reasons(spark):
     # made-up model outputs for the test
     rows = [(1, '{"k": 69}'), (2, '{"k": "69"}'), (3, '{"k": 1.5}'), (4, "[1]"), (5, "{bad"), (6, '{"k": 3000000000}'),
