@@ -8,9 +8,10 @@ something better than the k-th result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -26,6 +27,10 @@ FIT_ROWS = 20_000
 MOST_CELLS = 1024
 #: Vectors whose distances from all centres are looked at together.
 ROUTED_ROWS = 1000
+#: Cells are dealt to so many parts, and a query is copied once to each part with cells that it must see.
+PARTS = 8
+#: Results of single cells that are held before the best of each query are picked.
+MOST_FOUND = 1_000_000
 #: By how much a rounded score may exceed the bound that distances give.
 SLACK = 2e-9
 
@@ -77,6 +82,37 @@ def _distances(u: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
+def _compare_cells(k: int, decimals: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Best k vectors per query of two blocks, from the cells that each query must see."""
+    def fn(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return S.found_rows()
+        (q, qm), (c, cm) = S.finite_rows(q), S.finite_rows(c.sort_values(["cell", "vid"]))
+        if q.empty or c.empty:
+            return S.found_rows()
+        qid, cid, cell = q["vid"].to_numpy(np.int64), c["vid"].to_numpy(np.int64), c["cell"].to_numpy()
+        wanted = np.concatenate(q["cells"].to_numpy())
+        row = np.repeat(np.arange(len(q)), q["cells"].str.len())
+        order = np.argsort(wanted, kind="stable")
+        wanted, row = wanted[order], row[order]
+        reached = q["reached"].to_numpy() if "reached" in q.columns else None
+        found, rows = [S.found_rows()], 0
+        for x in np.intersect1d(wanted, cell):
+            asked = row[slice(*np.searchsorted(wanted, [x, x + 1]))]
+            own = slice(*np.searchsorted(cell, [x, x + 1]))
+            found.append(S.found_rows(*S.best_of(qid[asked], qm[asked], cid[own], cm[own], k, decimals, reached=None if reached is None else reached[asked])))
+            rows += len(found[-1])
+            if rows > MOST_FOUND:
+                found, rows = [_best_found(found, k)], 0
+        return _best_found(found, k)
+    return fn
+
+
+def _best_found(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    rows = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return rows[rows.groupby("query_id").cumcount() < k]
+
+
 class VectorIndex:
     """An index stored by ``build_index``."""
 
@@ -88,8 +124,8 @@ class VectorIndex:
         self.radius, self.n = np.array([r["radius"] for r in cells]), np.array([r["n"] for r in cells])
 
     def _cells_of(self, queries: DataFrame, k: int) -> DataFrame:
-        """Queries copied to the cells they must see: without ``reached`` the nearest ones that hold k vectors together, with
-        it, the score of the k-th result there, all others that may hold a vector at least as close."""
+        """Queries copied to the parts that hold ``cells`` they must see: without ``reached`` the nearest ones that hold k vectors
+        together, with it, the score of the k-th result there, all others that may hold a vector at least as close."""
         cells, centres, radius, n = self.cells, self.centres, self.radius, self.n
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,15 +138,20 @@ class VectorIndex:
                 if "reached" in b.schema.names:
                     best = 1 - np.maximum(away - radius, 0) ** 2 / 2
                     chosen = ~chosen & (best + SLACK >= b.column("reached").to_numpy()[:, None])
-                row, cell = np.nonzero(chosen)
-                yield pa.RecordBatch.from_arrays([b.column("vid").take(pa.array(row)), b.column("u").take(pa.array(row)), pa.array(cells[cell])], ["vid", "u", "cell"])
+                for part in range(PARTS):
+                    row, cell = np.nonzero(chosen[:, cells % PARTS == part])
+                    rows, starts = np.unique(row, return_index=True)
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(row)), pa.int32()), pa.array(cells[cells % PARTS == part][cell]))
+                    yield pa.RecordBatch.from_arrays([*b.take(pa.array(rows)).columns, lists, pa.array(np.full(len(rows), part, np.int32))],
+                                                     [*b.schema.names, "cells", "part"])
 
-        return queries.mapInArrow(route, "vid long, u array<double>, cell int").checkpoint()
+        return queries.mapInArrow(route, queries.schema.simpleString()[7:-1] + ",cells:array<int>,part:int").checkpoint()
 
     def _search_cells(self, routed: DataFrame, k: int, decimals: int) -> DataFrame:
-        """Search the cells that any query was copied to; the others are not read."""
-        cells = [r["cell"] for r in routed.select("cell").distinct().collect()]  # at most MOST_CELLS
-        return S.block_top_k(routed, self.vectors.where(F.col("cell").isin(cells)).select("vid", "u", "cell"), ["cell"], k, decimals=decimals)
+        """Search the cells that any query must see; the others are not read."""
+        cells = [r["cell"] for r in routed.select(F.explode("cells").alias("cell")).distinct().collect()]  # at most MOST_CELLS
+        vectors = self.vectors.where(F.col("cell").isin(cells)).select("vid", "u", "cell", (F.col("cell") % PARTS).alias("part"))
+        return S.block_top_k(routed, vectors, ["part"], k, compare=_compare_cells(k, decimals))
 
     def search(self, queries: DataFrame, k: int, decimals: int = 9) -> DataFrame:
         """For each query (``vid``, unique, and ``u``, a unit vector) the ``k`` stored vectors of highest cosine: ``query_id``, ``rank``,

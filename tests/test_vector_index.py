@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import retrieval as R
-from tessera.operators.vector_index import build_index
+from tessera.operators.vector_index import PARTS, build_index
 from tessera.plans import documents as D
 
 draw = np.random.default_rng(21)
@@ -55,6 +55,15 @@ def test_reads_only_cells_that_can_matter(spark, tmp_path):
     assert [r.vec_id for r in index.search(query, 3).orderBy("rank").collect()] == [w[2] for w in _best(stored[:1], stored, 3)]
 
 
+def test_queries_are_not_copied_to_every_cell(spark, tmp_path):
+    """Vectors all over the sphere need nearly all cells, yet a query travels a few times only."""
+    index = build_index(_frame(spark, _unit(draw.standard_normal((900, 12)))), f"{tmp_path}/index", 60)
+    queries = _frame(spark, _unit(draw.standard_normal((50, 12)))).select("vid", "u", F.lit(0.1).alias("reached"))
+    copies = index._cells_of(queries, 1)
+    assert copies.count() <= 50 * PARTS
+    assert copies.select(F.explode("cells").alias("cell"), "vid").distinct().count() > 50 * len(index.cells) / 2
+
+
 def test_empty_index(spark, tmp_path):
     index = build_index(_frame(spark, np.zeros((1, 2))).limit(0), f"{tmp_path}/index")
     assert index.search(_frame(spark, _unit(np.ones((1, 2)))), 3).collect() == []
