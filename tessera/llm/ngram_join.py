@@ -15,6 +15,8 @@ passage in common are told apart where they meet, without their texts; no simila
 Groups of copies are never expanded into all pairs.  Equal sets are one node.  In each shingle's list of
 documents all are first compared with a few of them, in several rounds if need be; after that only pairs that
 are not yet connected are left, and each of those that shares enough of its prefix is verified.
+
+Shingles that the same documents hold, as those of a passage mostly are, share one list.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ PASSES = 2
 SIGNATURE = 8
 #: Documents compared with one and the same document by one task, at most about.
 COMPARED = 2000
+#: Bits that mark documents for a join, and rows of a list of documents that every task gets, at most.
+MOST_BITS, MOST_SENT = 1 << 26, 500_000
 
 
 def all_shingles(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -125,17 +129,42 @@ def profiles(rows: DataFrame, frequency: np.ndarray, percent: int, width: int) -
     return rows.mapInArrow(run, "doc_id long, n long, one long, two long, signature array<long>, matches int, prefix array<long>")
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with a column ``marked``: true if ``doc_id`` is in ``ids``, and for a few others.
+
+    What is not marked need not be moved for a join.  The marks are a bit table of bounded size, which every task gets.
+    """
+    size = min(MOST_BITS, 16 * ids.count() + 1)
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(size)) + 1
+    bucket, at = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    marks = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), bucket == F.col("bucket"), "left") \
+        .select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("marked"))
+
+
+def _distinct(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows of the smallest id with their set; only those that may be copies are moved to find out."""
+    copies = saved(rows.select("one", "two", "doc_id").join(first.withColumnRenamed("doc_id", "least"), ["one", "two"])
+                   .where("doc_id != least").select("doc_id"), "copies")
+    marked = _marked(rows, copies)
+    return marked.where("not marked").unionByName(marked.where("marked").join(first, ["one", "two", "doc_id"], "left_semi")).drop("marked")
+
+
 def verified(pairs: DataFrame, rows: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) whose texts have a similarity of ``percent`` or more.
 
     Each b's text is sent to its a; an a with many partners is compared in several tasks.  The list of texts
-    needed is written first: Spark then knows its size, and shuffles the texts only if it is too long to broadcast.
+    needed is written first: every task gets it if it is short, and otherwise only the texts needed are shuffled.
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("parts"))
     dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"))
     needed = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc_id"), F.lit(0).alias("role")) \
         .union(dealt.select("a", "part", F.col("b").alias("doc_id"), F.lit(1).alias("role")))
-    texts = saved(needed, "needed").join(rows, "doc_id").repartition("a", "part").sortWithinPartitions("a", "part", "role") \
+    needed = saved(needed, "needed")
+    short = needed.count() <= MOST_SENT
+    found = rows.join(F.broadcast(needed), "doc_id") if short else _marked(rows, needed).where("marked").join(needed, "doc_id")
+    texts = found.repartition("a", "part").sortWithinPartitions("a", "part", "role") \
         .select("a", "text", "part", "role", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +209,19 @@ def _may_link(x: str, y: str, percent: int) -> Column:
         & F.coalesce(different <= unshared, F.lit(True))
 
 
+def _merged(entries: DataFrame) -> DataFrame:
+    """The lists of all shingles in which different documents meet, one for all shingles of the same documents.
+
+    An entry has the first of its places and the number of its shingles.  Should two lists be taken for one by
+    chance, more documents meet and none fewer.
+    """
+    same = Window.partitionBy("shingle")
+    kept = entries.withColumns({"met": F.max("early").over(same), "lo": F.min("doc_id").over(same), "hi": F.max("doc_id").over(same),
+                                "all": F.sum(F.shiftright(F.xxhash64("doc_id"), 32)).over(same)}).where("met and lo != hi")
+    return kept.groupBy(F.xxhash64("lo", "hi", "all").alias("list"), "doc_id", "n", "matches") \
+        .agg(F.min("pos").alias("pos"), F.max("early").alias("early"), F.count(F.lit(1)).alias("shingles"))
+
+
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return lists.withColumn("root", F.col("doc_id"))
@@ -188,7 +230,7 @@ def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 def _stars(rooted: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each document with the first ones of its lists, in an order that changes with ``turn``, if not yet connected."""
-    order = Window.partitionBy("shingle").orderBy(F.desc("early"), F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("list").orderBy(F.desc("early"), F.xxhash64("doc_id", F.lit(turn)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     firsts = F.array(*[F.nth_value(F.struct("doc_id", "n", "matches", "pos", "root", "signature"), k + 1).over(order) for k in range(PIVOTS if turn else 1)])
     return rooted.withColumn("firsts", firsts).withColumn("p", F.explode(F.array_distinct("firsts"))).withColumn("own", F.struct("n", "matches", "pos", "signature")) \
         .where((F.col("p.root") != F.col("root")) & _may_link("own", "p", percent)) \
@@ -202,10 +244,10 @@ def _unconnected(rooted: DataFrame, percent: int) -> DataFrame:
     """
     x = rooted.where("root != main").withColumn("meets", F.when(F.col("early"), "all").otherwise("early"))
     y = rooted.withColumn("meets", F.explode(F.when(F.col("early"), F.array(F.lit("all"), F.lit("early"))).otherwise(F.array(F.lit("all")))))
-    return x.alias("x").join(y.alias("y"), ["shingle", "meets"]) \
+    return x.alias("x").join(y.alias("y"), ["list", "meets"]) \
         .where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))) \
         .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked").select("a", "b")
+        .agg(F.sum(F.least("x.shingles", "y.shingles")).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked").select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
@@ -220,15 +262,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     profile = saved(profiles(rows, frequency, percent, width), "profiles")
     some = profile.where("n > 0 and doc_id is not null")
     first = saved(some.groupBy("one", "two").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    sets = some.join(first, ["one", "two", "doc_id"], "left_semi")
+    sets = _distinct(some, first)
     # an id with several texts has no one signature; its pairs are all compared by text
     signed = sets.groupBy("doc_id").agg(F.when(F.min("one") == F.max("one"), F.first("signature")).alias("signature"))
     lists = sets.select("doc_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle")) \
         .withColumn("early", _early(percent))
-    in_list = Window.partitionBy("shingle").orderBy(F.desc("early"), "doc_id")
-    lists = saved(lists.withColumn("met", F.first("early").over(in_list)).withColumn("a", F.lag("doc_id").over(in_list)).withColumn("b", F.lead("doc_id").over(in_list))
-                  .where("met and (a is not null or b is not null)").drop("met", "a", "b")
-                  .join(signed, "doc_id"), "lists")
+    lists = saved(_merged(lists).join(signed, "doc_id"), "lists")
     entries = lists.count()
     links = tried = roots = before = None
     for turn in range(ROUNDS):
@@ -238,12 +277,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         links, tried = (new, pairs) if links is None else (links.union(new), tried.union(pairs))
         roots = components(links, PASSES)
         rooted = _rooted(lists, roots)
-        mixed = saved(rooted.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root", True).alias("main"))
-                      .where("lo != hi").select("shingle", "main"), "mixed")
-        rooted = rooted.join(mixed, "shingle")
+        mixed = saved(rooted.groupBy("list").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.mode("root", True).alias("main"))
+                      .where("lo != hi").select("list", "main"), "mixed")
+        rooted = rooted.join(mixed, "list")
         outside, early = F.col("root") != F.col("main"), F.col("early")
         meetings = F.count_if(outside & early) * F.count(F.lit(1)) + F.count_if(outside & ~early) * F.count_if(early)
-        left = rooted.groupBy("shingle").agg(meetings.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        left = rooted.groupBy("list").agg(meetings.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
         if left <= LEFT * entries or before is not None and 2 * left > before:
             break
         before = left

@@ -84,6 +84,28 @@ def test_near_duplicates_around_a_common_passage(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
 
 
+def test_near_duplicates_when_the_texts_needed_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MOST_SENT", 0)
+    texts = {i: " ".join([f"o{i // 2}x{k}" for k in range(30)] + [f"e{i}x{k}" for k in range(i % 5)]) for i in range(60)}
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(texts)
+
+
+def test_shingles_of_the_same_documents_share_one_list(spark):
+    held = {1: range(0, 50), 2: range(0, 50), 3: range(40, 60), 4: range(90, 95)}
+    entries = spark.createDataFrame([(i, 60, 1, s, s, s < 20 or s > 40) for i, of in held.items() for s in of], "doc_id long, n long, matches int, pos int, shingle long, early boolean")
+    got = sorted(tuple(r) for r in ngram_join._merged(entries).select("doc_id", "pos", "early", "shingles").collect())
+    # shingles 0 to 39 are in 1 and 2, of which 20 to 39 are early in neither; 41 to 49 are in 1, 2 and 3
+    assert got == [(1, 0, True, 20), (1, 41, True, 9), (2, 0, True, 20), (2, 41, True, 9), (3, 41, True, 9)]
+
+
+def test_marked_rows_hold_all_that_are_asked_for(spark):
+    rows, ids = spark.range(5000).withColumnRenamed("id", "doc_id"), spark.range(0, 5000, 50).withColumnRenamed("id", "doc_id")
+    marked = {r["doc_id"] for r in ngram_join._marked(rows, ids).where("marked").collect()}
+    assert set(range(0, 5000, 50)) <= marked and len(marked) < 1000
+    assert ngram_join._marked(rows, ids.limit(0)).where("not marked").count() == 5000
+
+
 def test_one_copy_outlives_both_kinds_of_deduplication(spark):
     """Texts of over 200 bytes delivered twice, under one id, without an id and under several."""
     same, unnamed, mixed, several = (LONG[k : k + 600] for k in (0, 3000, 6000, 9000))
